@@ -11,6 +11,11 @@ from ledgerlake.functions.taxid import ZERO_TAX_ID
 FACT_KEY = ["RegistroANS", "Trimestre", "Ano"]
 FACT_COLUMNS = ["CNPJ", "RegistroANS", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas", "VL_SALDO_INICIAL"]
 REGISTRY_COLUMNS = ["RegistroANS", "CNPJ", "RazaoSocial", "Modalidade", "UF"]
+# The facts columns with their types, for reading stored facts whose period columns are partition folders.
+FACTS_SCHEMA = (
+    "CNPJ string, RegistroANS int, RazaoSocial string, Trimestre string, Ano string, "
+    "ValorDespesas decimal(18,2), VL_SALDO_INICIAL decimal(18,2)"
+)
 STATS_COLUMNS = ["RegistroANS", "RazaoSocial", "UF", "TotalDespesas", "MediaTrimestral", "DesvioPadrao"]
 RESULT_COLUMNS = [
     "RegistroANS",

@@ -48,10 +48,13 @@ class ArchiveIngest:
     def stacked(self) -> DataFrame:
         return zips.stack_members(self.tolerant, self.delimiters, self.archives)
 
+    @cached_property
+    def canonical_lines(self) -> DataFrame:
+        return zips.archive_canonical_lines(self.stacked)
+
     @cached_property
     def facts(self) -> DataFrame:
-        clean = cleaning.clean_canonical_lines(zips.archive_canonical_lines(self.stacked))
-        return model.consolidate_periods(clean)
+        return model.consolidate_periods(cleaning.clean_canonical_lines(self.canonical_lines))
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> ArchiveIngest:

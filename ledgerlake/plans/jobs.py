@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analytics, cleaning, model, quality, registry, reporting, requests, serving
+from ledgerlake.operators import analytics, cleaning, identity, model, quality, registry, reporting, requests, serving
 from ledgerlake.plans.model import Model
-from ledgerlake.plans.store import store_table
+from ledgerlake.plans.store import FACTS_PARTITIONS, store_table
+from ledgerlake.session import work_root
 from ledgerlake.sources.tables import ARCHIVES, EXPORT, LEDGER, REGISTRY, REQUESTS, read_table
 
 # Parameters of the registered search and paging reports.
@@ -43,7 +44,7 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the facts table, stores it (replacing an earlier copy) and returns the stored rows."""
-    return store_table(spark, _model(spark, data_dir).facts, "facts")
+    return store_table(spark, _model(spark, data_dir).facts, "facts", FACTS_PARTITIONS)
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +257,13 @@ def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_stats_requests(read_table(spark, data_dir, REQUESTS), _served(spark, data_dir))
+
+
+# --- operator identity ------------------------------------------------------------------------------------
+
+
+def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)  # the rounds checkpoint to the shared folder
+    m = _model(spark, data_dir)
+    keys, pairs = identity.key_tax_id_pairs(m.clean_lines, m.raw_registry)
+    return identity.identity_groups(keys, pairs)
