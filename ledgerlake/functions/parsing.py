@@ -60,3 +60,25 @@ def parse_date(col: Column) -> Column:
     iso = F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd"))
     br = F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(col, "dd/MM/yyyy"))
     return F.coalesce(iso, br)
+
+
+# The parsers above in SQL, for statements that state the same results over the landed tables.
+
+
+def coerce_key_sql(text: str, default: str | None = "0") -> str:
+    value = f"TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38,18))) AS INTEGER)"
+    return value if default is None else f"coalesce({value}, {default})"
+
+
+def parse_amount_sql(text: str) -> str:
+    """Decimal-comma amount, failures 0, negatives 0."""
+    return f"greatest(coalesce(TRY_CAST(replace({text}, ',', '.') AS DECIMAL(18,2)), 0), 0)"
+
+
+def parse_date_sql(text: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({text}, '%d/%m/%Y') AS DATE) END)"
+    )

@@ -23,3 +23,14 @@ def year_from_name(name: Column) -> Column:
 def period_key(year: Column, quarter: Column) -> Column:
     """'2025-1T': year text, '-', quarter; sorts in time order as text. NULL in either part gives NULL."""
     return F.concat(year.cast("string"), F.lit("-"), quarter)
+
+
+def quarter_sql(name: str) -> str:
+    return f"(CASE WHEN regexp_extract({name}, '([0-9]T)', 1) = '' THEN 'N/A' ELSE regexp_extract({name}, '([0-9]T)', 1) END)"
+
+
+def year_sql(name: str) -> str:
+    return (
+        f"(CASE WHEN regexp_extract({name}, '(20[0-9]{{2}})', 1) = '' THEN 'N/A' "
+        f"ELSE regexp_extract({name}, '(20[0-9]{{2}})', 1) END)"
+    )

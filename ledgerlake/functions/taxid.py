@@ -49,3 +49,23 @@ def tax_id_status(cleaned: Column) -> Column:
     return F.when(cleaned.isNull(), F.lit(None).cast("string")).when(
         is_valid_tax_id(cleaned), F.lit(VALID_LABEL)
     ).otherwise(F.lit(INVALID_LABEL))
+
+
+def valid_tax_id_sql(cleaned: str) -> str:
+    """The same check in SQL, over a column expression ``cleaned`` that holds a cleaned id."""
+
+    def check_digit(weights: list[int]) -> str:
+        total = " + ".join(f"CAST(substr({cleaned}, {i}, 1) AS INTEGER) * {w}" for i, w in enumerate(weights, 1))
+        return f"(CASE WHEN ({total}) % 11 < 2 THEN 0 ELSE 11 - ({total}) % 11 END)"
+
+    return (
+        f"(CASE WHEN {cleaned} IS NULL THEN NULL WHEN NOT regexp_full_match({cleaned}, '[0-9]{{14}}') THEN false "
+        f"ELSE CAST(substr({cleaned}, 13, 1) AS INTEGER) = {check_digit(FIRST_DIGIT_WEIGHTS)} "
+        f"AND CAST(substr({cleaned}, 14, 1) AS INTEGER) = {check_digit(SECOND_DIGIT_WEIGHTS)} END)"
+    )
+
+
+def clean_tax_id_sql(raw: str) -> str:
+    """``clean_tax_id`` in SQL over a column expression ``raw``."""
+    digits = f"regexp_replace({raw}, '[^0-9]', '', 'g')"
+    return f"(CASE WHEN length({digits}) < 14 THEN lpad({digits}, 14, '0') ELSE {digits} END)"

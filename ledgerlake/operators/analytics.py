@@ -161,3 +161,68 @@ def approx_expense_quantiles(stats: DataFrame, accuracy: int = 10000) -> DataFra
             F.col("_p")[1].cast("decimal(18,2)").alias("p90"),
         )
     )
+
+
+# --- the same results stated in SQL over the views ``result``, ``facts`` and ``registry_ph`` ---------------
+
+# Growth in whole hundredths of a percent, rounded half up (away from zero), from values in whole cents.
+GROWTH_PER_ENTITY_SQL = """
+WITH per AS (
+  SELECT RegistroANS, RazaoSocial,
+         min(CAST(Ano AS VARCHAR) || '-' || Trimestre) AS primeiro_periodo,
+         max(CAST(Ano AS VARCHAR) || '-' || Trimestre) AS ultimo_periodo,
+         arg_min(ValorDespesas, CAST(Ano AS VARCHAR) || '-' || Trimestre) AS ValorInicial,
+         arg_max(ValorDespesas, CAST(Ano AS VARCHAR) || '-' || Trimestre) AS ValorFinal
+  FROM result GROUP BY RegistroANS, RazaoSocial
+),
+cents AS (
+  SELECT *, CAST(ValorInicial * 100 AS HUGEINT) AS f, (CAST(ValorFinal * 100 AS HUGEINT) - CAST(ValorInicial * 100 AS HUGEINT)) * 10000 AS num
+  FROM per
+)
+SELECT RegistroANS, RazaoSocial, primeiro_periodo, ultimo_periodo, ValorInicial, ValorFinal,
+       CASE WHEN f = 0 THEN NULL ELSE
+         CAST(CAST(sign(num) * ((2 * abs(num) + f) // (2 * f)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2))
+       END AS Crescimento_Percentual
+FROM cents
+"""
+
+TOP_GROWTH_SQL = """
+SELECT RegistroANS, RazaoSocial, ValorInicial, ValorFinal, Crescimento_Percentual
+FROM growth WHERE Crescimento_Percentual IS NOT NULL
+ORDER BY Crescimento_Percentual DESC, RegistroANS, RazaoSocial LIMIT 5
+"""
+
+REGION_TOTALS_SQL = """
+WITH per AS (
+  SELECT r.UF, f.RegistroANS, sum(f.ValorDespesas) AS total
+  FROM facts f JOIN registry_ph r ON f.RegistroANS = r.RegistroANS
+  GROUP BY r.UF, f.RegistroANS
+)
+SELECT UF, CAST(sum(total) AS DECIMAL(38,2)) AS total_despesas_uf, CAST(avg(total) AS DOUBLE) AS media_despesas_por_operadora,
+       count(RegistroANS) AS operadoras
+FROM per GROUP BY UF
+"""
+
+REGION_DISTRIBUTION_SQL = """
+SELECT UF, total_despesas_uf, media_despesas_por_operadora FROM region_totals
+ORDER BY total_despesas_uf DESC, UF ASC NULLS LAST LIMIT 5
+"""
+
+FLAG_ABOVE_MEAN_SQL = """
+SELECT RegistroANS, Trimestre, Ano, ValorDespesas,
+       ValorDespesas * (SELECT count(ValorDespesas) FROM result) > (SELECT sum(ValorDespesas) FROM result) AS acima_media
+FROM result
+"""
+
+ABOVE_AVERAGE_RANKING_SQL = """
+WITH per AS (
+  SELECT RegistroANS, RazaoSocial,
+         count(*) FILTER (WHERE ValorDespesas * (SELECT count(ValorDespesas) FROM result)
+                                > (SELECT sum(ValorDespesas) FROM result)) AS trimestres_acima_media,
+         CAST(sum(ValorDespesas) AS DECIMAL(38,2)) AS total_despesas_acima_media
+  FROM result GROUP BY RegistroANS, RazaoSocial
+)
+SELECT RegistroANS, RazaoSocial, trimestres_acima_media, total_despesas_acima_media,
+       CAST(rank() OVER (ORDER BY trimestres_acima_media DESC, total_despesas_acima_media DESC) AS INTEGER) AS ranking
+FROM per WHERE trimestres_acima_media >= 2
+"""

@@ -18,10 +18,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import clamp_negative, coerce_key, parse_date, parse_decimal_comma
-from ledgerlake.functions.periods import quarter_from_name, year_from_name
-from ledgerlake.functions.taxid import clean_tax_id, tax_id_status
-from ledgerlake.functions.text import fill_blank_name
+from ledgerlake.functions.parsing import (
+    clamp_negative,
+    coerce_key,
+    coerce_key_sql,
+    parse_amount_sql,
+    parse_date,
+    parse_date_sql,
+    parse_decimal_comma,
+)
+from ledgerlake.functions.periods import quarter_from_name, quarter_sql, year_from_name, year_sql
+from ledgerlake.functions.taxid import (
+    INVALID_LABEL,
+    VALID_LABEL,
+    clean_tax_id,
+    clean_tax_id_sql,
+    tax_id_status,
+    valid_tax_id_sql,
+)
+from ledgerlake.functions.text import MISSING_NAME, fill_blank_name
 
 MEMBER = ["archive", "member"]
 
@@ -186,3 +201,81 @@ def name_repairs(ledger: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("raw_name").eqNullSafe(F.col("chosen_name"))).alias("lines_changed"))
     )
     return changed.select(*MEMBER, "CNPJ", "chosen_name", "newest_date", "lines_changed")
+
+
+# --- the same results stated in SQL over the landed table ``ledger_entries`` -------------------------------
+
+_TAX_ID_SQL = clean_tax_id_sql("coalesce(cnpj_raw, '')")
+
+# Every ledger line parsed, with member flags; zero lines not yet dropped.
+PARSED_LINES_SQL = f"""
+SELECT line_id, archive, member, name_raw, carries_tax_id, carries_name,
+       {coerce_key_sql("key_raw")} AS RegistroANS,
+       {parse_amount_sql("v_raw")} AS ValorDespesas,
+       {parse_amount_sql("i_raw")} AS VL_SALDO_INICIAL,
+       CASE WHEN carries_tax_id THEN {_TAX_ID_SQL} END AS CNPJ,
+       {parse_date_sql("d_raw")} AS d
+FROM (
+  SELECT line_id, archive, member, REG_ANS AS key_raw, coalesce(VL_SALDO_FINAL, VALOR) AS v_raw,
+         VL_SALDO_INICIAL AS i_raw, CNPJ_OPERADORA AS cnpj_raw,
+         coalesce(RAZAO_SOCIAL, NM_RAZAO_SOCIAL) AS name_raw, DT_REGISTRO AS d_raw,
+         bool_or(CNPJ_OPERADORA IS NOT NULL) OVER (PARTITION BY archive, member) AS carries_tax_id,
+         bool_or(coalesce(RAZAO_SOCIAL, NM_RAZAO_SOCIAL) IS NOT NULL) OVER (PARTITION BY archive, member) AS carries_name
+  FROM ledger_entries
+)
+"""
+
+# Kept lines with the repaired and filled name, the tax-id status and the period.
+CLEAN_LINES_SQL = f"""
+WITH kept AS (
+  SELECT * FROM ({PARSED_LINES_SQL}) WHERE NOT (ValorDespesas = 0 AND VL_SALDO_INICIAL = 0)
+),
+conflicts AS (
+  SELECT archive, member, CNPJ FROM kept WHERE carries_tax_id
+  GROUP BY archive, member, CNPJ
+  HAVING count(DISTINCT name_raw) + max(CASE WHEN name_raw IS NULL THEN 1 ELSE 0 END) > 1
+),
+newest AS (
+  SELECT archive, member, CNPJ, name_raw AS chosen_name,
+         row_number() OVER (PARTITION BY archive, member, CNPJ ORDER BY d DESC, line_id) AS rn
+  FROM kept WHERE carries_tax_id AND d IS NOT NULL
+),
+repairs AS (
+  SELECT n.archive, n.member, n.CNPJ, n.chosen_name FROM newest n
+  JOIN conflicts c ON n.archive = c.archive AND n.member = c.member AND n.CNPJ = c.CNPJ
+  WHERE n.rn = 1
+),
+named AS (
+  SELECT k.*, CASE WHEN r.CNPJ IS NOT NULL THEN r.chosen_name ELSE k.name_raw END AS name_repaired
+  FROM kept k LEFT JOIN repairs r ON k.archive = r.archive AND k.member = r.member AND k.CNPJ = r.CNPJ
+)
+SELECT line_id, archive, member, RegistroANS, CNPJ,
+       CASE WHEN CNPJ IS NULL THEN NULL WHEN {valid_tax_id_sql("CNPJ")} THEN '{VALID_LABEL}' ELSE '{INVALID_LABEL}' END
+         AS CNPJ_STATUS,
+       CASE WHEN carries_name AND (name_repaired IS NULL OR name_repaired = '') THEN '{MISSING_NAME}'
+            ELSE name_repaired END AS RazaoSocial,
+       ValorDespesas, VL_SALDO_INICIAL, {quarter_sql("archive")} AS Trimestre, {year_sql("archive")} AS Ano
+FROM named
+"""
+
+CLEAN_LEDGER_SQL = """
+SELECT line_id, RegistroANS, CNPJ, CNPJ_STATUS, RazaoSocial, ValorDespesas, VL_SALDO_INICIAL, Trimestre, Ano
+FROM clean_lines
+"""
+
+RENAME_ALIASES_SQL = """
+SELECT line_id, archive, member, line_no, REG_ANS AS RegistroANS, coalesce(VL_SALDO_FINAL, VALOR) AS ValorDespesas,
+       VL_SALDO_INICIAL, CNPJ_OPERADORA AS CNPJ, coalesce(RAZAO_SOCIAL, NM_RAZAO_SOCIAL) AS RazaoSocial,
+       DT_REGISTRO AS Data
+FROM ledger_entries
+"""
+
+NAME_CONFLICTS_SQL = f"""
+SELECT archive, member, CNPJ,
+       count(DISTINCT name_raw) + max(CASE WHEN name_raw IS NULL THEN 1 ELSE 0 END) AS n_names,
+       count(*) AS n_lines
+FROM ({PARSED_LINES_SQL})
+WHERE NOT (ValorDespesas = 0 AND VL_SALDO_INICIAL = 0) AND carries_tax_id
+GROUP BY archive, member, CNPJ
+HAVING count(DISTINCT name_raw) + max(CASE WHEN name_raw IS NULL THEN 1 ELSE 0 END) > 1
+"""

@@ -144,3 +144,74 @@ def enrich_stats(stats: DataFrame, registry: DataFrame) -> DataFrame:
         .join(registry.select("RegistroANS", "CNPJ", "Modalidade"), "RegistroANS")
         .orderBy("RegistroANS")
     )
+
+
+# --- the same results stated in SQL; each statement reads the views named before it ------------------------
+
+# facts over clean_lines
+FACTS_SQL = """
+SELECT arg_min(CNPJ, line_id) FILTER (WHERE CNPJ IS NOT NULL) AS CNPJ, RegistroANS,
+       arg_min(RazaoSocial, line_id) FILTER (WHERE RazaoSocial IS NOT NULL) AS RazaoSocial,
+       Trimestre, Ano,
+       CAST(sum(ValorDespesas) AS DECIMAL(18,2)) AS ValorDespesas,
+       CAST(sum(VL_SALDO_INICIAL) AS DECIMAL(18,2)) AS VL_SALDO_INICIAL
+FROM clean_lines GROUP BY RegistroANS, Trimestre, Ano
+"""
+
+# stats over facts and registry_clean; the mean is rounded half up in whole cents
+STATS_SQL = """
+WITH g AS (
+  SELECT r.RegistroANS, r.RazaoSocial, r.UF,
+         sum(f.ValorDespesas) AS s, count(f.ValorDespesas) AS n,
+         stddev_samp(CAST(f.ValorDespesas AS DOUBLE)) AS sd
+  FROM registry_clean r LEFT JOIN facts f ON r.RegistroANS = f.RegistroANS
+  WHERE r.RazaoSocial IS NOT NULL AND r.UF IS NOT NULL
+  GROUP BY r.RegistroANS, r.RazaoSocial, r.UF
+),
+v AS (
+  SELECT RegistroANS, RazaoSocial, UF,
+         CAST(coalesce(s, 0) AS DECIMAL(18,2)) AS TotalDespesas,
+         CASE WHEN n = 0 THEN CAST(0 AS DECIMAL(18,2)) ELSE CAST(
+           CAST((2 * CAST(s * 100 AS HUGEINT) + n) // (2 * n) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))
+         AS DECIMAL(18,2)) END AS MediaTrimestral,
+         coalesce(sd, 0.0) AS DesvioPadrao
+  FROM g
+)
+SELECT * FROM v WHERE NOT (TotalDespesas = 0 AND MediaTrimestral = 0 AND DesvioPadrao = 0)
+"""
+
+# orphans over facts and registry_clean
+ORPHAN_KEYS_SQL = """
+SELECT RegistroANS, count(*) AS facts_rows FROM facts
+WHERE RegistroANS IS NOT NULL
+  AND RegistroANS NOT IN (SELECT RegistroANS FROM registry_clean WHERE RegistroANS IS NOT NULL)
+GROUP BY RegistroANS
+"""
+
+# registry_ph over registry_clean and orphans
+REGISTRY_WITH_PLACEHOLDERS_SQL = f"""
+SELECT RegistroANS, CNPJ, RazaoSocial, Modalidade, UF FROM registry_clean
+UNION ALL
+SELECT RegistroANS, '{ZERO_TAX_ID}', '{PLACEHOLDER_NAME_PREFIX}' || CAST(RegistroANS AS VARCHAR),
+       '{PLACEHOLDER_CATEGORY}', '{PLACEHOLDER_STATE}'
+FROM orphans
+"""
+
+# result over registry_ph, facts and stats
+RESULT_SQL = """
+SELECT r.RegistroANS, r.CNPJ, r.RazaoSocial, r.Modalidade, r.UF, f.Trimestre, CAST(f.Ano AS INTEGER) AS Ano,
+       f.ValorDespesas, s.TotalDespesas, s.MediaTrimestral, s.DesvioPadrao
+FROM registry_ph r
+JOIN facts f ON r.RegistroANS = f.RegistroANS AND regexp_full_match(f.Ano, '[0-9]{4}')
+LEFT JOIN stats s ON r.RegistroANS = s.RegistroANS
+"""
+
+ENRICH_FACTS_SQL = """
+SELECT f.RegistroANS, f.Trimestre, f.Ano, f.ValorDespesas, r.CNPJ, r.RazaoSocial, r.Modalidade, r.UF
+FROM facts f JOIN registry_ph r ON f.RegistroANS = r.RegistroANS
+"""
+
+ENRICH_STATS_SQL = """
+SELECT s.RegistroANS, s.RazaoSocial, s.UF, s.TotalDespesas, s.MediaTrimestral, s.DesvioPadrao, r.CNPJ, r.Modalidade
+FROM stats s JOIN registry_clean r ON s.RegistroANS = r.RegistroANS
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import coerce_key, parse_date
+from ledgerlake.functions.parsing import coerce_key, coerce_key_sql, parse_date, parse_date_sql
 from ledgerlake.operators.model import REGISTRY_COLUMNS
 
 RAW_COLUMNS = [
@@ -100,3 +100,46 @@ def registry_quality_report(raw: DataFrame) -> DataFrame:
         .select(F.lit("shared_tax_id").alias("check"), "n")
     )
     return repeated.unionByName(shared).unionByName(line_checks.select("check", F.col("n").cast("bigint")))
+
+
+# --- the same results stated in SQL over the landed table ``operator_registry`` ----------------------------
+
+_RANKED_REGISTRY_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY CNPJ ORDER BY {parse_date_sql("DATA_REGISTRO_ANS")} DESC NULLS LAST, line_no)
+       AS rn
+FROM operator_registry
+"""
+
+CLEAN_REGISTRY_SQL = f"""
+SELECT {coerce_key_sql("REGISTRO_OPERADORA", None)} AS RegistroANS, CNPJ, RAZAO_SOCIAL AS RazaoSocial,
+       MODALIDADE AS Modalidade, UF
+FROM ({_RANKED_REGISTRY_SQL}) WHERE rn = 1
+"""
+
+SUPERSEDED_REGISTRATIONS_SQL = f"""
+WITH ranked AS ({_RANKED_REGISTRY_SQL})
+SELECT d.line_no, d.REGISTRO_OPERADORA, d.CNPJ, k.REGISTRO_OPERADORA AS kept_key,
+       d.REGISTRO_OPERADORA IS NOT DISTINCT FROM k.REGISTRO_OPERADORA AS same_key
+FROM ranked d JOIN ranked k ON d.CNPJ IS NOT DISTINCT FROM k.CNPJ AND k.rn = 1
+WHERE d.rn > 1
+"""
+
+REGISTRY_DATE_AUDIT_SQL = f"""
+SELECT line_no, REGISTRO_OPERADORA, DATA_REGISTRO_ANS,
+       CASE WHEN DATA_REGISTRO_ANS IS NULL OR DATA_REGISTRO_ANS = '' THEN 'missing' ELSE 'invalid' END AS problem
+FROM operator_registry WHERE {parse_date_sql("DATA_REGISTRO_ANS")} IS NULL
+"""
+
+REGISTRY_QUALITY_REPORT_SQL = f"""
+SELECT 'repeated_rows' AS "check", CAST(coalesce(sum(c - 1), 0) AS BIGINT) AS n FROM (
+  SELECT count(*) AS c FROM operator_registry GROUP BY ALL_COLUMNS_BUT_LINE_NO
+)
+UNION ALL
+SELECT 'shared_tax_id', count(*) FROM (
+  SELECT CNPJ FROM operator_registry WHERE CNPJ IS NOT NULL GROUP BY CNPJ HAVING count(DISTINCT REGISTRO_OPERADORA) > 1
+)
+UNION ALL SELECT 'missing_tax_id', count(*) FILTER (WHERE CNPJ IS NULL) FROM operator_registry
+UNION ALL SELECT 'undated', count(*) FILTER (WHERE {parse_date_sql("DATA_REGISTRO_ANS")} IS NULL) FROM operator_registry
+UNION ALL SELECT 'bad_uf', count(*) FILTER (WHERE UF IS NULL OR NOT regexp_full_match(UF, '[A-Z]{{2}}')) FROM operator_registry
+UNION ALL SELECT 'missing_name', count(*) FILTER (WHERE RAZAO_SOCIAL IS NULL OR RAZAO_SOCIAL = '') FROM operator_registry
+""".replace("ALL_COLUMNS_BUT_LINE_NO", ", ".join(RAW_COLUMNS))
