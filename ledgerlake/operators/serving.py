@@ -234,3 +234,122 @@ def leaderboard_positions(served: DataFrame) -> DataFrame:
         F.coalesce(F.col("crescimento_percentual"), F.lit(0.0)).alias("crescimento_percentual"),
     )
 
+
+
+# --- the same results stated in SQL over the landed table ``result_export`` --------------------------------
+
+
+def _grouped_decimal_sql(text: str) -> str:
+    return f"coalesce(TRY_CAST(trim(replace(replace({text}, '.', ''), ',', '.')) AS DECIMAL(18,2)), 0)"
+
+
+def _grouped_int_sql(text: str) -> str:
+    number = f"TRY_CAST(trim(replace(replace({text}, '.', ''), ',', '.')) AS DECIMAL(38,18))"
+    return f"coalesce(TRY_CAST(trunc({number}) AS INTEGER), 0)"
+
+
+SERVED_SQL = f"""
+SELECT line_no, {_grouped_int_sql("registroans")} AS registroans, cnpj, razaosocial, modalidade, uf, trimestre,
+       {_grouped_int_sql("ano")} AS ano,
+       {_grouped_decimal_sql("valordespesas")} AS valordespesas,
+       {_grouped_decimal_sql("totaldespesas")} AS totaldespesas,
+       {_grouped_decimal_sql("mediatrimestral")} AS mediatrimestral,
+       {_grouped_decimal_sql("desviopadrao")} AS desviopadrao
+FROM result_export
+WHERE export_file = (SELECT min(export_file) FROM result_export) AND razaosocial IS NOT NULL
+"""
+
+PICK_EXPORT_FILE_SQL = """
+SELECT export_file, count(*) AS lines FROM result_export
+WHERE export_file = (SELECT min(export_file) FROM result_export) GROUP BY export_file
+"""
+
+
+def term_matches_sql(term: str) -> str:
+    """Served rows matching a literal, already lower-cased term (quotes doubled)."""
+    t = term.replace("'", "''")
+    return (
+        f"SELECT * FROM served WHERE contains(lower(razaosocial), '{t}') "
+        f"OR contains(CAST(registroans AS VARCHAR), '{t}') OR contains(cnpj, '{t}')"
+    )
+
+
+def list_entities_sql(term: str, page: int, limit: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS position,
+       (SELECT count(*) FROM ({term_matches_sql(term)})) AS total,
+       registroans AS RegistroANS, razaosocial AS RazaoSocial, cnpj AS CNPJ, uf AS UF, ano AS Ano,
+       trimestre AS Trimestre, valordespesas AS ValorDespesas, totaldespesas AS TotalDespesas
+FROM ({term_matches_sql(term)} ORDER BY line_no LIMIT {limit} OFFSET {(page - 1) * limit})
+"""
+
+
+def search_page_count_sql(term: str, limit: int) -> str:
+    return f"SELECT count(*) AS total, CAST(ceil(count(*) / {limit}) AS BIGINT) AS pages FROM ({term_matches_sql(term)})"
+
+
+def page_totals_sql(term: str, page: int, limit: int) -> str:
+    return f"""
+SELECT RazaoSocial, CAST(sum(ValorDespesas) AS DECIMAL(38,2)) AS total
+FROM ({list_entities_sql(term, page, limit)}) GROUP BY RazaoSocial
+"""
+
+
+# The operator of the first served line, the default selection of the detail and history pages.
+_FIRST_KEY_SQL = "(SELECT CAST(arg_min(registroans, line_no) AS VARCHAR) FROM served)"
+
+FIRST_ENTITY_DETAIL_SQL = f"""
+SELECT registroans AS RegistroANS, arg_min(razaosocial, line_no) AS RazaoSocial, arg_min(uf, line_no) AS UF,
+       CAST(sum(valordespesas) AS DECIMAL(38,2)) AS TotalDespesas
+FROM served WHERE CAST(registroans AS VARCHAR) = {_FIRST_KEY_SQL} GROUP BY registroans
+"""
+
+FIRST_ENTITY_HISTORY_SQL = f"""
+SELECT line_no, ano AS Ano, trimestre AS Trimestre, valordespesas AS ValorDespesas,
+       mediatrimestral AS MediaTrimestral, desviopadrao AS DesvioPadrao
+FROM served WHERE CAST(registroans AS VARCHAR) = {_FIRST_KEY_SQL} ORDER BY line_no
+"""
+
+GROWTH_SERVING_SQL = """
+SELECT registroans, razaosocial, primeiro_periodo, ultimo_periodo, valordespesas_inicial, valordespesas_final,
+       CASE WHEN valordespesas_inicial = 0 THEN 0.0
+            ELSE CAST(valordespesas_final - valordespesas_inicial AS DOUBLE) / CAST(valordespesas_inicial AS DOUBLE) * 100.0
+       END AS crescimento_percentual
+FROM (
+  SELECT registroans, razaosocial,
+         min(CAST(ano AS VARCHAR) || '-' || trimestre) AS primeiro_periodo,
+         max(CAST(ano AS VARCHAR) || '-' || trimestre) AS ultimo_periodo,
+         arg_min(valordespesas, CAST(ano AS VARCHAR) || '-' || trimestre) AS valordespesas_inicial,
+         arg_max(valordespesas, CAST(ano AS VARCHAR) || '-' || trimestre) AS valordespesas_final
+  FROM served GROUP BY registroans, razaosocial
+)
+"""
+
+TOP_GROWTH_SERVING_SQL = f"""
+SELECT * FROM ({GROWTH_SERVING_SQL}) ORDER BY crescimento_percentual DESC, registroans, razaosocial LIMIT 5
+"""
+
+LEADERBOARD_POSITIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY crescimento_percentual DESC, registroans, razaosocial) AS INTEGER) AS position,
+       CASE WHEN razaosocial IS NULL OR razaosocial = '' THEN '{UNKNOWN_OPERATOR}' ELSE razaosocial END AS razaosocial,
+       coalesce(crescimento_percentual, 0.0) AS crescimento_percentual
+FROM ({TOP_GROWTH_SERVING_SQL})
+"""
+
+REGION_DISTRIBUTION_SERVING_SQL = """
+SELECT uf, CAST(sum(totaldespesas) AS DECIMAL(38,2)) AS total_despesas_uf,
+       CAST(avg(totaldespesas) AS DOUBLE) AS media_despesas_por_operadora
+FROM served WHERE uf IS NOT NULL GROUP BY uf ORDER BY total_despesas_uf DESC, uf LIMIT 5
+"""
+
+ABOVE_AVERAGE_SERVING_SQL = """
+SELECT registroans, razaosocial, trimestres_acima_media, total_despesas_acima_media,
+       CAST(trimestres_acima_media AS DOUBLE) * 1000.0 + CAST(total_despesas_acima_media AS DOUBLE) AS ranking
+FROM (
+  SELECT registroans, razaosocial,
+         count(*) FILTER (WHERE valordespesas * (SELECT count(valordespesas) FROM served)
+                                > (SELECT sum(valordespesas) FROM served)) AS trimestres_acima_media,
+         CAST(sum(valordespesas) AS DECIMAL(38,2)) AS total_despesas_acima_media
+  FROM served GROUP BY registroans, razaosocial
+) WHERE trimestres_acima_media >= 2
+"""

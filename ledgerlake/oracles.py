@@ -7,7 +7,10 @@ its final SELECT preceded by the views it needs. The tests compare every job lis
 
 from __future__ import annotations
 
-from ledgerlake.operators import analytics, cleaning, model, quality, registry
+import re
+
+from ledgerlake.operators import analytics, cleaning, model, quality, registry, serving
+from ledgerlake.plans import jobs
 
 # The model's views in dependency order: each may read the landed tables and the views before it.
 VIEWS = [
@@ -20,6 +23,7 @@ VIEWS = [
     ("result", model.RESULT_SQL),
     ("growth", analytics.GROWTH_PER_ENTITY_SQL),
     ("region_totals", analytics.REGION_TOTALS_SQL),
+    ("served", serving.SERVED_SQL),
 ]
 
 _TYPED_COUNTS_SQL = """
@@ -47,7 +51,8 @@ UNION ALL SELECT 'despesas_agregadas', count(*) FROM stats
 
 _FACTS = "SELECT CNPJ, RegistroANS, RazaoSocial, Trimestre, Ano, ValorDespesas, VL_SALDO_INICIAL FROM facts"
 
-# Job name -> (final statement, last view it needs; None when it reads only landed tables).
+# Job name -> (final statement, a view it reads or None when it reads only landed tables). The views a
+# statement needs are found by name in its text.
 STATEMENTS: dict[str, tuple[str, str | None]] = {
     "clean_ledger": (cleaning.CLEAN_LEDGER_SQL, "clean_lines"),
     "rename_aliases": (cleaning.RENAME_ALIASES_SQL, None),
@@ -82,6 +87,17 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "key_violations": (quality.KEY_VIOLATIONS_SQL, "facts"),
     "conform_schema": (quality.CONFORM_SCHEMA_SQL, "registry_clean"),
     "period_from_filename": (quality.PERIOD_FROM_FILENAME_SQL, None),
+    "pick_export_file": (serving.PICK_EXPORT_FILE_SQL, None),
+    "load_serving_table": ("SELECT * FROM served", "served"),
+    "list_entities": (serving.list_entities_sql(jobs.LIST_TERM, jobs.LIST_PAGE, jobs.LIST_LIMIT), "served"),
+    "search_page_count": (serving.search_page_count_sql(jobs.LIST_TERM, jobs.LIST_LIMIT), "served"),
+    "page_totals": (serving.page_totals_sql(jobs.LIST_TERM, 1, jobs.CHART_LIMIT), "served"),
+    "entity_detail": (serving.FIRST_ENTITY_DETAIL_SQL, "served"),
+    "entity_history": (serving.FIRST_ENTITY_HISTORY_SQL, "served"),
+    "top_growth_serving": (serving.TOP_GROWTH_SERVING_SQL, "served"),
+    "leaderboard_positions": (serving.LEADERBOARD_POSITIONS_SQL, "served"),
+    "region_distribution_serving": (serving.REGION_DISTRIBUTION_SERVING_SQL, "served"),
+    "above_average_serving": (serving.ABOVE_AVERAGE_SERVING_SQL, "served"),
 }
 
 
@@ -92,11 +108,23 @@ def statement(name: str) -> str:
         final = f"SELECT * FROM (\n{final.strip()}\n)"
     if last_view is None:
         return final.strip()
-    names = [view for view, _ in VIEWS]
-    needed = VIEWS[: names.index(last_view) + 1]
+    needed = _views_read_by(final)
     views = ",\n".join(f"{view} AS (\n{sql.strip()}\n)" for view, sql in needed)
     return f"WITH {views}\n{final.strip()}"
 
 
+def _views_read_by(sql: str) -> list[tuple[str, str]]:
+    """The views ``sql`` reads, directly or through other views, in dependency order."""
+    wanted: set[str] = set()
+    pending = [sql]
+    while pending:
+        text = pending.pop()
+        for view, body in VIEWS:
+            if view not in wanted and re.search(rf"\b{view}\b", text):
+                wanted.add(view)
+                pending.append(body)
+    return [(view, body) for view, body in VIEWS if view in wanted]
+
+
 def oracle_statements() -> dict[str, str]:
     return {name: statement(name) for name in STATEMENTS}
