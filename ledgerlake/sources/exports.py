@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_NULL_MARKER = "\u0000null\u0000"
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -35,7 +36,9 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a dataset written by ``write_csv`` with the declared schema; quoted line breaks stay in fields."""
-    read_options = dict(_CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+    # An unquoted empty field reads as the NULL marker and a quoted one ("") as an empty text; the marker is a
+    # text no field holds, so only unquoted empty fields become NULL.
+    read_options = dict(_CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", multiLine="true", mode="FAILFAST")
     return spark.read.options(**read_options).schema(schema).csv(path)
 
 
