@@ -19,7 +19,7 @@ ZERO_TAX_ID = "00000000000000"
 def clean_tax_id(col: Column) -> Column:
     """Keeps only the digits and left-pads with zeros to 14; a longer id is never cut. NULL stays NULL."""
     digits = F.regexp_replace(col, r"[^0-9]", "")
-    return F.when(F.length(digits) < 14, F.lpad(digits, 14, "0")).otherwise(digits)
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(14)), "0")
 
 
 def _check_digit(cleaned: Column, weights: list[int]) -> Column:
@@ -31,8 +31,7 @@ def _check_digit(cleaned: Column, weights: list[int]) -> Column:
     return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest)
 
 
-def is_valid_tax_id(cleaned: Column) -> Column:
-    """True when a cleaned id has 14 digits whose last two match the mod-11 check digits; NULL for NULL."""
+def _digits_valid(cleaned: Column) -> Column:
     well_formed = cleaned.rlike(r"^[0-9]{14}$")
     first = _check_digit(cleaned, FIRST_DIGIT_WEIGHTS)
     second = _check_digit(cleaned, SECOND_DIGIT_WEIGHTS)
@@ -44,6 +43,16 @@ def is_valid_tax_id(cleaned: Column) -> Column:
     )
 
 
+def is_valid_tax_id(cleaned: Column) -> Column:
+    """True when a cleaned id has 14 digits whose last two match the mod-11 check digits; NULL for NULL.
+
+    The check reads the id some thirty times. It is written over a lambda variable bound once to ``cleaned``,
+    so that when ``cleaned`` is itself an expression (and the optimizer inlines it, as into a pushed-down
+    filter) it is evaluated once per row and the generated code stays small.
+    """
+    return F.transform(F.array(cleaned), _digits_valid)[0]
+
+
 def tax_id_status(cleaned: Column) -> Column:
     """'Válido' or 'Inconsistente' for a cleaned id; NULL when there is no id."""
     return F.when(cleaned.isNull(), F.lit(None).cast("string")).when(

@@ -120,23 +120,25 @@ def name_repairs_of(kept: DataFrame) -> DataFrame:
     """Per (archive, member, CNPJ) in conflict with at least one dated line: the chosen name and its date.
 
     A conflict is a cleaned tax id seen with more than one distinct raw name in a member, NULL counting as a
-    name. Two distinct names exist exactly when min and max differ or a NULL sits beside a text, which keeps
-    the aggregate a single map-side-combinable pass.
+    name. Distinct names are found with two hash aggregates (per name, then per tax id), which combine
+    map-side, so one tax id holding a large share of the lines costs no skewed task. Only the lines of
+    conflicting tax ids then take part in choosing the newest dated name.
     """
-    name = F.col("raw_name")
-    groups = (
-        kept.filter(F.col("carries_tax_id"))
+    carrying = kept.filter(F.col("carries_tax_id"))
+    conflicts = (
+        carrying.groupBy(*MEMBER, "CNPJ", "raw_name")
+        .agg(F.count(F.lit(1)).alias("_lines"))
         .groupBy(*MEMBER, "CNPJ")
-        .agg(
-            F.min(name).alias("_min"),
-            F.max(name).alias("_max"),
-            F.max(name.isNull()).alias("_has_null"),
-            F.count(name).alias("_n_named"),
-            _newest_dated(name, F.col("date"), F.col("ord")).alias("_newest"),
-        )
+        .agg(F.count(F.lit(1)).alias("_names"))
+        .filter(F.col("_names") > 1)
+        .select(*MEMBER, "CNPJ")
     )
-    conflict = (F.col("_min") != F.col("_max")) | (F.col("_has_null") & (F.col("_n_named") > 0))
-    return groups.filter(conflict & F.col("_newest").isNotNull()).select(
+    newest = (
+        carrying.join(conflicts, [*MEMBER, "CNPJ"], "left_semi")
+        .groupBy(*MEMBER, "CNPJ")
+        .agg(_newest_dated(F.col("raw_name"), F.col("date"), F.col("ord")).alias("_newest"))
+    )
+    return newest.filter(F.col("_newest").isNotNull()).select(
         *MEMBER,
         "CNPJ",
         F.col("_newest.name").alias("chosen_name"),
@@ -225,9 +227,9 @@ FROM (
 )
 """
 
-# Kept lines with the repaired and filled name, the tax-id status and the period.
-CLEAN_LINES_SQL = f"""
-WITH kept AS (
+# Kept lines, and per conflicting (archive, member, CNPJ) with a dated line: the newest dated line's name.
+_REPAIRS_CTES_SQL = f"""
+kept AS (
   SELECT * FROM ({PARSED_LINES_SQL}) WHERE NOT (ValorDespesas = 0 AND VL_SALDO_INICIAL = 0)
 ),
 conflicts AS (
@@ -236,15 +238,19 @@ conflicts AS (
   HAVING count(DISTINCT name_raw) + max(CASE WHEN name_raw IS NULL THEN 1 ELSE 0 END) > 1
 ),
 newest AS (
-  SELECT archive, member, CNPJ, name_raw AS chosen_name,
+  SELECT archive, member, CNPJ, name_raw AS chosen_name, d AS newest_date,
          row_number() OVER (PARTITION BY archive, member, CNPJ ORDER BY d DESC, line_id) AS rn
   FROM kept WHERE carries_tax_id AND d IS NOT NULL
 ),
 repairs AS (
-  SELECT n.archive, n.member, n.CNPJ, n.chosen_name FROM newest n
+  SELECT n.archive, n.member, n.CNPJ, n.chosen_name, n.newest_date FROM newest n
   JOIN conflicts c ON n.archive = c.archive AND n.member = c.member AND n.CNPJ = c.CNPJ
   WHERE n.rn = 1
-),
+)"""
+
+# Kept lines with the repaired and filled name, the tax-id status and the period.
+CLEAN_LINES_SQL = f"""
+WITH {_REPAIRS_CTES_SQL},
 named AS (
   SELECT k.*, CASE WHEN r.CNPJ IS NOT NULL THEN r.chosen_name ELSE k.name_raw END AS name_repaired
   FROM kept k LEFT JOIN repairs r ON k.archive = r.archive AND k.member = r.member AND k.CNPJ = r.CNPJ
@@ -258,6 +264,14 @@ SELECT line_id, archive, member, RegistroANS, CNPJ,
 FROM named
 """
 
+NAME_REPAIRS_SQL = f"""
+WITH {_REPAIRS_CTES_SQL}
+SELECT r.archive, r.member, r.CNPJ, r.chosen_name, r.newest_date,
+       count(*) FILTER (WHERE k.name_raw IS DISTINCT FROM r.chosen_name) AS lines_changed
+FROM repairs r JOIN kept k ON k.archive = r.archive AND k.member = r.member AND k.CNPJ = r.CNPJ
+GROUP BY r.archive, r.member, r.CNPJ, r.chosen_name, r.newest_date
+"""
+
 CLEAN_LEDGER_SQL = """
 SELECT line_id, RegistroANS, CNPJ, CNPJ_STATUS, RazaoSocial, ValorDespesas, VL_SALDO_INICIAL, Trimestre, Ano
 FROM clean_lines

@@ -57,6 +57,7 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "clean_ledger": (cleaning.CLEAN_LEDGER_SQL, "clean_lines"),
     "rename_aliases": (cleaning.RENAME_ALIASES_SQL, None),
     "name_conflicts": (cleaning.NAME_CONFLICTS_SQL, None),
+    "name_repairs": (cleaning.NAME_REPAIRS_SQL, None),
     "ingest_ledger": (_FACTS, "facts"),
     "write_facts_csv": (_FACTS, "facts"),
     "stream_ingest_ledger": (_FACTS, "facts"),
