@@ -89,10 +89,9 @@ def region_distribution(facts: DataFrame, registry_ph: DataFrame, k: int = 5) ->
 
 def above_mean_flag(df: DataFrame, value: str) -> Column:
     """True where ``value`` is strictly above the exact mean of ``value`` over all rows of ``df``."""
-    totals = df.agg(F.sum(value).alias("s"), F.count(value).alias("n"))
-    s = totals.select("s").scalar()
-    n = totals.select("n").scalar()
-    return (F.col(value) * n) > s
+    # One scalar subquery for both figures; its two uses are the same expression, computed once.
+    totals = df.agg(F.struct(F.sum(value).alias("s"), F.count(value).alias("n"))).scalar()
+    return (F.col(value) * totals["n"]) > totals["s"]
 
 
 def flag_above_mean(result: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleaning, model
 from ledgerlake.plans.store import store_table
+from ledgerlake.session import work_root
 from ledgerlake.sources import archives as zips
 from ledgerlake.sources import listings
 from ledgerlake.sources.tables import ARCHIVES, LISTINGS, read_table
@@ -25,8 +26,13 @@ class ArchiveIngest:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Member lines plus error rows of unreadable archives (the only Python step)."""
-        return zips.archive_lines(self.archives)
+        """Member lines plus error rows of unreadable archives (the only Python step), checkpointed.
+
+        Separator detection, parsing and the quarantine all read these lines; the checkpoint unpacks every
+        archive once, and a lost executor later recomputes from the written lines, not from the ZIP bytes.
+        """
+        work_root(self.archives.sparkSession)
+        return zips.archive_lines(self.archives).checkpoint()
 
     @cached_property
     def member_lines(self) -> DataFrame:

@@ -44,7 +44,7 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the facts table, stores it (replacing an earlier copy) and returns the stored rows."""
-    return store_table(spark, _model(spark, data_dir).facts, "facts", FACTS_PARTITIONS)
+    return store_table(spark, _model(spark, data_dir).facts_plan, "facts", FACTS_PARTITIONS)
 
 
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch model: landed ledger lines and the raw registry to facts, registry, stats and the result table.
 
-``Model`` builds the four tables lazily from the landed tables and shares the intermediate frames, so a
-query that needs several of them plans one lineage. ``refresh_model`` (in ``plans.store``) materialises
+``Model`` builds the four tables lazily from the landed tables and shares the intermediate frames. The facts,
+which every later table reads, are checkpointed once, so the ledger is cleaned once per model. ``refresh_model`` (in ``plans.store``) materialises
 them as stored tables instead.
 """
 
@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import cleaning, model, registry
+from ledgerlake.session import work_root
 from ledgerlake.sources.tables import LEDGER, REGISTRY, read_table
 
 
@@ -37,9 +38,20 @@ class Model:
         return self.clean_lines.select(*cleaning.CLEAN_COLUMNS)
 
     @cached_property
-    def facts(self) -> DataFrame:
+    def facts_plan(self) -> DataFrame:
+        """The facts as a plan over the landed lines, for a caller that stores them itself."""
         return model.consolidate_periods(self.clean_lines)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The facts, checkpointed to the shared folder.
+
+        Stats, placeholders and the result all read the facts; the checkpoint makes the ledger cleaning run once
+        for all of them instead of once per use, and cuts the lineage back to the landed lines.
+        """
+        work_root(self.ledger.sparkSession)
+        return self.facts_plan.checkpoint()
+
     @cached_property
     def registry(self) -> DataFrame:
         return registry.clean_registry(self.raw_registry)

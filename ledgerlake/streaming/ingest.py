@@ -97,22 +97,18 @@ def archive_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ingest = ArchiveIngest(batch)
-        lines = ingest.lines.persist()
-        try:
-            quarantine = ingest.quarantine.withColumn(BATCH, F.lit(batch_id))
-            (
-                quarantine.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
-                .parquet(quarantine_path)
-            )
-            clean = cleaning.clean_canonical_lines(ingest.canonical_lines)
-            staged = clean.withColumn(YEAR, F.col("Ano")).withColumn(QUARTER, F.col("Trimestre"))
-            _land(staged, clean_path, batch_id)
-            periods = _periods(staged)
-        finally:
-            lines.unpersist()
+        ingest = ArchiveIngest(batch)  # unpacks the batch's archives once (checkpointed lines)
+        quarantine = ingest.quarantine.withColumn(BATCH, F.lit(batch_id))
+        (
+            quarantine.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(quarantine_path)
+        )
+        clean = cleaning.clean_canonical_lines(ingest.canonical_lines)
+        staged = clean.withColumn(YEAR, F.col("Ano")).withColumn(QUARTER, F.col("Trimestre"))
+        _land(staged, clean_path, batch_id)
+        periods = _periods(staged)
         if not periods:
             return
         landed = _landed(spark, clean_path, clean.schema, periods).drop(YEAR, QUARTER, BATCH)
