@@ -88,11 +88,13 @@ def invalid_list_requests(requests: DataFrame) -> DataFrame:
 def _grams(text: Column) -> Column:
     """Distinct substrings of length 1, 2 and 3 of a text (empty for NULL)."""
     n = F.length(text)
-    per_len = [
-        F.transform(F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i, k=k: i + (k - 1) <= n), lambda i, k=k: F.substring(text, i, k))
-        for k in (1, 2, 3)
-    ]
-    return F.concat(*[F.coalesce(g, F.array().cast("array<string>")) for g in per_len])
+
+    def of_length(k: int) -> Column:
+        # One-argument lambdas only: a second parameter would receive the element index.
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: i + (k - 1) <= n)
+        return F.coalesce(F.transform(starts, lambda i: F.substring(text, i, k)), F.array().cast("array<string>"))
+
+    return F.concat(of_length(1), of_length(2), of_length(3))
 
 
 def term_match_rows(served: DataFrame, terms: DataFrame) -> DataFrame:
