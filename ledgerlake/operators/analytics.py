@@ -225,3 +225,78 @@ SELECT RegistroANS, RazaoSocial, trimestres_acima_media, total_despesas_acima_me
        CAST(rank() OVER (ORDER BY trimestres_acima_media DESC, total_despesas_acima_media DESC) AS INTEGER) AS ranking
 FROM per WHERE trimestres_acima_media >= 2
 """
+
+
+def filing_gaps(facts: DataFrame) -> DataFrame:
+    """Per operator: the quarters between its first and last filed quarter that have no facts row.
+
+    Only facts with a four-digit year and a quarter '1T'..'4T' count. Each operator's span is expanded into its
+    quarters (a bounded sequence per operator: the quarters of the years it filed) and the filed quarters are
+    removed with an anti join, so the work grows with operators times quarters, never with filing lines.
+    """
+    dated = facts.filter(F.col("Ano").rlike(r"^[0-9]{4}$") & F.col("Trimestre").rlike(r"^[1-4]T$")).select(
+        "RegistroANS",
+        (F.col("Ano").cast("int") * 4 + F.substring("Trimestre", 1, 1).cast("int") - 1).alias("q"),
+    )
+    spans = dated.groupBy("RegistroANS").agg(F.min("q").alias("first_q"), F.max("q").alias("last_q"))
+    every = spans.select("RegistroANS", F.explode(F.sequence("first_q", "last_q")).alias("q"))
+    missing = every.join(dated.distinct(), ["RegistroANS", "q"], "left_anti")
+    return missing.select(
+        "RegistroANS",
+        F.floor(F.col("q") / 4).cast("int").alias("Ano"),
+        F.concat((F.col("q") % 4 + 1).cast("string"), F.lit("T")).alias("Trimestre"),
+    )
+
+
+FILING_GAPS_SQL = """
+WITH dated AS (
+  SELECT DISTINCT RegistroANS, CAST(Ano AS INTEGER) * 4 + CAST(substr(Trimestre, 1, 1) AS INTEGER) - 1 AS q
+  FROM facts WHERE regexp_full_match(Ano, '[0-9]{4}') AND regexp_full_match(Trimestre, '[1-4]T')
+),
+spans AS (SELECT RegistroANS, min(q) AS first_q, max(q) AS last_q FROM dated GROUP BY RegistroANS),
+every AS (SELECT RegistroANS, unnest(range(first_q, last_q + 1)) AS q FROM spans)
+SELECT e.RegistroANS, CAST(e.q // 4 AS INTEGER) AS Ano, CAST(e.q % 4 + 1 AS VARCHAR) || 'T' AS Trimestre
+FROM every e WHERE NOT EXISTS (SELECT 1 FROM dated d WHERE d.RegistroANS = e.RegistroANS AND d.q = e.q)
+"""
+
+
+def quarter_over_quarter(result: DataFrame) -> DataFrame:
+    """Per operator and filed quarter: the previous filed quarter's expense and the change from it.
+
+    The window is partitioned by operator (key and name) and ordered by period key; an operator files at most
+    one row per quarter, so every window partition is small however many operators there are. The change is
+    exact and rounded half up to 2 places; NULL for the first quarter or a zero previous value.
+    """
+    pk = period_key(F.col("Ano"), F.col("Trimestre"))
+    by_operator = Window.partitionBy("RegistroANS", "RazaoSocial").orderBy(pk)
+    with_prev = result.select(
+        "RegistroANS",
+        "RazaoSocial",
+        "Ano",
+        "Trimestre",
+        "ValorDespesas",
+        F.lag("ValorDespesas").over(by_operator).alias("ValorAnterior"),
+    )
+    return with_prev.withColumn(
+        "Variacao_Percentual", exact_growth(F.col("ValorAnterior"), F.col("ValorDespesas"))
+    )
+
+
+QUARTER_OVER_QUARTER_SQL = """
+WITH w AS (
+  SELECT RegistroANS, RazaoSocial, Ano, Trimestre, ValorDespesas,
+         lag(ValorDespesas) OVER (PARTITION BY RegistroANS, RazaoSocial ORDER BY CAST(Ano AS VARCHAR) || '-' || Trimestre)
+           AS ValorAnterior
+  FROM result
+),
+c AS (
+  SELECT *, CAST(ValorAnterior * 100 AS HUGEINT) AS f,
+         (CAST(ValorDespesas * 100 AS HUGEINT) - CAST(ValorAnterior * 100 AS HUGEINT)) * 10000 AS num
+  FROM w
+)
+SELECT RegistroANS, RazaoSocial, Ano, Trimestre, ValorDespesas, ValorAnterior,
+       CASE WHEN f IS NULL OR f = 0 THEN NULL ELSE
+         CAST(CAST(sign(num) * ((2 * abs(num) + f) // (2 * f)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2))
+       END AS Variacao_Percentual
+FROM c
+"""

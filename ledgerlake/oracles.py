@@ -70,6 +70,8 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "enrich_stats": (model.ENRICH_STATS_SQL, "stats"),
     "growth_per_entity": ("SELECT * FROM growth", "growth"),
     "top_growth": (analytics.TOP_GROWTH_SQL, "growth"),
+    "filing_gaps": (analytics.FILING_GAPS_SQL, "facts"),
+    "quarter_over_quarter": (analytics.QUARTER_OVER_QUARTER_SQL, "result"),
     "region_totals": ("SELECT * FROM region_totals", "region_totals"),
     "region_distribution": (analytics.REGION_DISTRIBUTION_SQL, "region_totals"),
     "flag_above_mean": (analytics.FLAG_ABOVE_MEAN_SQL, "result"),

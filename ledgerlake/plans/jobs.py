@@ -267,3 +267,13 @@ def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     keys, pairs = identity.key_tax_id_pairs(m.clean_lines, m.raw_registry)
     return identity.identity_groups(keys, pairs)
+
+
+def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters missing between each operator's first and last filing."""
+    return analytics.filing_gaps(_model(spark, data_dir).facts)
+
+
+def quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's change in expense from one filed quarter to the next."""
+    return analytics.quarter_over_quarter(_model(spark, data_dir).result)
