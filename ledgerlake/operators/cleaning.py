@@ -37,6 +37,7 @@ from ledgerlake.functions.taxid import (
     valid_tax_id_sql,
 )
 from ledgerlake.functions.text import MISSING_NAME, fill_blank_name
+from ledgerlake.session import work_root
 
 MEMBER = ["archive", "member"]
 
@@ -152,7 +153,10 @@ def clean_canonical_lines(lines: DataFrame) -> DataFrame:
     Order of rules: tax id, key, balances, clamp, zero filter, name repair, blank names, period from the
     archive name.
     """
-    kept = drop_zero_lines(parse_lines(lines))
+    # The kept lines feed three plans (the lines themselves, the conflict counts and the newest dated names).
+    # Checkpointing them to the shared folder scans and parses the input once instead of once per plan.
+    work_root(lines.sparkSession)
+    kept = drop_zero_lines(parse_lines(lines)).checkpoint()
     repairs = name_repairs_of(kept).select(*MEMBER, "CNPJ", "chosen_name", F.lit(True).alias("_repaired"))
     joined = kept.join(repairs, [*MEMBER, "CNPJ"], "left")
     name = F.when(F.col("_repaired"), F.col("chosen_name")).otherwise(F.col("raw_name"))

@@ -64,7 +64,7 @@ class ArchiveIngest:
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> ArchiveIngest:
-    return ArchiveIngest(read_table(spark, data_dir, ARCHIVES))
+    return ArchiveIngest(read_table(spark, data_dir, ARCHIVES, spread=True))
 
 
 def read_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,11 @@ def enrich_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.name_conflicts(read_table(spark, data_dir, LEDGER))
+    return cleaning.name_conflicts(read_table(spark, data_dir, LEDGER, spread=True))
 
 
 def name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.name_repairs(read_table(spark, data_dir, LEDGER))
+    return cleaning.name_repairs(read_table(spark, data_dir, LEDGER, spread=True))
 
 
 # --- analyses of the result table -------------------------------------------------------------------------
@@ -157,7 +157,7 @@ def amount_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.ledger_quality_report(read_table(spark, data_dir, LEDGER))
+    return quality.ledger_quality_report(read_table(spark, data_dir, LEDGER, spread=True))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ class Model:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Model":
-        return cls(read_table(spark, data_dir, LEDGER), read_table(spark, data_dir, REGISTRY))
+        return cls(read_table(spark, data_dir, LEDGER, spread=True), read_table(spark, data_dir, REGISTRY))
 
     @cached_property
     def clean_lines(self) -> DataFrame:

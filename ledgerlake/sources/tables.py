@@ -16,9 +16,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads ``<data_dir>/<name>.parquet``. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Reads ``<data_dir>/<name>.parquet``. Column pruning and filters reach the Parquet scan.
+
+    With ``spread``, a table stored as fewer splits than the session has cores (one file of one row group) is
+    spread round-robin over the cores right after the scan, so that the heavy stages that follow use all of
+    them. A large table already has many splits and is read as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(
