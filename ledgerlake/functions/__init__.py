@@ -8,7 +8,13 @@ from ledgerlake.functions.parsing import (
     parse_grouped_decimal,
     parse_grouped_int,
 )
-from ledgerlake.functions.periods import period_key, quarter_from_name, year_from_name
+from ledgerlake.functions.periods import (
+    period_key,
+    quarter_from_name,
+    validate_quarter_text,
+    validate_year_text,
+    year_from_name,
+)
 from ledgerlake.functions.taxid import clean_tax_id, is_valid_tax_id, tax_id_status
 from ledgerlake.functions.text import fill_blank_name, format_brl, period_label
 
@@ -27,5 +33,7 @@ __all__ = [
     "period_label",
     "quarter_from_name",
     "tax_id_status",
+    "validate_quarter_text",
+    "validate_year_text",
     "year_from_name",
 ]

@@ -19,6 +19,8 @@ from ledgerlake.functions import (
     parse_grouped_decimal,
     quarter_from_name,
     tax_id_status,
+    validate_quarter_text,
+    validate_year_text,
     year_from_name,
 )
 
@@ -94,3 +96,13 @@ def test_fill_blank_name(spark):
 def test_format_brl(spark):
     got = values(spark, [Decimal("1234567.125"), Decimal("-0.5"), Decimal("0")], format_brl, "decimal(18,3)")
     assert got == ["R$ 1.234.567,13", "-R$ 0,50", "R$ 0,00"]
+
+
+def test_validate_period_texts(spark):
+    assert values(spark, ["1T2025", "9T2025x", "1T", None], validate_quarter_text) == [
+        "1T2025",
+        "9T2025x",
+        "Inconsistente",
+        "Inconsistente",
+    ]
+    assert values(spark, ["2025", "20251", "25", None], validate_year_text) == ["2025", "20251", "Inconsistente", "Inconsistente"]
