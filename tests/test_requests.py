@@ -145,3 +145,33 @@ def test_list_page_json_envelope(log_and_served):
         assert obj["RegistroANS"] == row.RegistroANS and obj["Ano"] == row.Ano
         assert obj["RazaoSocial"] == row.RazaoSocial and obj.get("UF") == row.UF
         assert _close(obj["ValorDespesas"], float(row.ValorDespesas))
+
+
+def test_parse_requests(log_and_served):
+    log, _, log_rows, _ = log_and_served
+    got = {r.request_id: r for r in api.parse_requests(log).collect()}
+    routes = [
+        ("list", r"^/api/operadoras$"),
+        ("detail", r"^/api/operadoras/[^/]+$"),
+        ("history", r"^/api/operadoras/[^/]+/despesas$"),
+        ("growth", r"^/api/estatisticas/crescimento$"),
+        ("by_state", r"^/api/estatisticas/despesas_uf$"),
+        ("above_average", r"^/api/estatisticas/acima_media$"),
+    ]
+    assert set(got) == {r.request_id for r in log_rows}
+    for r in log_rows:
+        route = next((name for name, pattern in routes if re.search(pattern, r.path)), "other")
+        params = parse_query(r.query)
+        g = got[r.request_id]
+        assert g.route == route
+        assert g.key_text == (r.path.split("/")[3] if route in ("detail", "history") else None)
+        assert g.q == params.get("q")
+        if route == "list":
+            page, limit = page_param(params, "page", 1), page_param(params, "limit", 50)
+            assert g.valid == (page is not None and limit is not None)
+            if page is not None:
+                assert g.page == page
+            if limit is not None:
+                assert g.limit == limit
+        else:
+            assert (g.page, g.limit, g.valid) == (None, None, True)
