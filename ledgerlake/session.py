@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of a job are removed once the job no longer references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,12 +37,15 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and streaming state.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is absent, as in a
-    local session, a fresh folder is made and set as the checkpoint folder, so that later calls agree.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local session without that setting
+    gets a fresh folder of its own, set as the checkpoint folder so that later calls agree; a cluster session
+    without it is refused, since a driver-local folder cannot be shared with the executors.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
