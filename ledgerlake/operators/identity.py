@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parsing import coerce_key
 from ledgerlake.functions.taxid import ZERO_TAX_ID, clean_tax_id, is_valid_tax_id
 
-MAX_ROUNDS = 100
-
-
 def linking_tax_id(cleaned: F.Column) -> F.Column:
     """The cleaned tax id when it may link keys (valid and not all zeros), else NULL."""
     return F.when(is_valid_tax_id(cleaned) & (cleaned != F.lit(ZERO_TAX_ID)), cleaned)
@@ -41,11 +38,15 @@ def key_tax_id_pairs(clean_lines: DataFrame, raw_registry: DataFrame) -> tuple[D
     return keys, pairs
 
 
-def connected_keys(keys: DataFrame, pairs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(RegistroANS, group_id): the smallest key reachable through shared tax ids. Needs a checkpoint folder."""
+def connected_keys(keys: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(RegistroANS, group_id): the smallest key reachable through shared tax ids. Needs a checkpoint folder.
+
+    Rounds run until no label changes; labels only decrease, so the loop ends after at most as many rounds as
+    the longest chain of shared tax ids.
+    """
     pairs = pairs.checkpoint()
     labels = keys.select("RegistroANS", F.col("RegistroANS").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         tax_labels = pairs.join(labels, "RegistroANS").groupBy("tax_id").agg(F.min("label").alias("tax_label"))
         offered = pairs.join(tax_labels, "tax_id").groupBy("RegistroANS").agg(F.min("tax_label").alias("offered"))
         step = (

@@ -36,7 +36,9 @@ class ArchiveIngest:
 
     @cached_property
     def member_lines(self) -> DataFrame:
-        return self.lines.filter(F.col("error").isNull()).drop("error")
+        """Lines of archives that unpacked without error; an archive that failed midway contributes nothing."""
+        failed = self.lines.filter(F.col("error").isNotNull()).select("archive_id").distinct()
+        return self.lines.filter(F.col("error").isNull()).drop("error").join(failed, "archive_id", "left_anti")
 
     @cached_property
     def delimiters(self) -> DataFrame:
