@@ -85,8 +85,8 @@ def invalid_list_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).filter((F.col("route") == "list") & ~F.col("valid"))
 
 
-def _grams(text: Column) -> Column:
-    """Distinct substrings of length 1, 2 and 3 of a text (empty for NULL)."""
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """Substrings of the given lengths (1 to 3) of a text (empty for NULL)."""
     n = F.length(text)
 
     def of_length(k: int) -> Column:
@@ -94,7 +94,7 @@ def _grams(text: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: i + (k - 1) <= n)
         return F.coalesce(F.transform(starts, lambda i: F.substring(text, i, k)), F.array().cast("array<string>"))
 
-    return F.concat(of_length(1), of_length(2), of_length(3))
+    return F.concat(*[of_length(k) for k in lengths]) if lengths else F.array().cast("array<string>")
 
 
 def term_match_rows(served: DataFrame, terms: DataFrame) -> DataFrame:
@@ -106,10 +106,17 @@ def term_match_rows(served: DataFrame, terms: DataFrame) -> DataFrame:
     name_l = F.lower(F.col("razaosocial"))
     rows = served.select("*", name_l.alias("_name_l"), serving.key_text().alias("_key_s"))
     anchors = terms.filter(F.col("term") != "").select("term", F.substring("term", 1, 3).alias("gram"))
+    # Rows are expanded only into substrings as long as some anchor: at most three lengths, gathered on the
+    # driver, so a log of long terms costs one substring per position instead of three.
+    lengths = sorted(r[0] for r in anchors.select(F.length("gram")).distinct().collect())
     grams = rows.select(
         "*",
         F.explode(
-            F.array_distinct(F.concat(_grams(F.col("_name_l")), _grams(F.col("_key_s")), _grams(F.col("cnpj"))))
+            F.array_distinct(
+                F.concat(
+                    _grams(F.col("_name_l"), lengths), _grams(F.col("_key_s"), lengths), _grams(F.col("cnpj"), lengths)
+                )
+            )
         ).alias("gram"),
     )
     term = F.col("term")
