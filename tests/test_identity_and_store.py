@@ -109,3 +109,14 @@ def test_bundle_needs_all_inputs(spark):
             store_jobs.publish_bundle(spark, tempfile.mkdtemp(prefix="bundle-"))
     finally:
         sc.setCheckpointDir(before)
+
+
+def test_upsert_facts_replaces_rows_of_archive_keys(spark, sf001):
+    from ledgerlake.plans.archive_jobs import ArchiveIngest
+    from ledgerlake.sources.tables import ARCHIVES, read_table
+
+    old = {(r.RegistroANS, r.Trimestre, r.Ano): tuple(r) for r in jobs.ingest_ledger(spark, sf001).collect()}
+    new = {(r.RegistroANS, r.Trimestre, r.Ano): tuple(r) for r in ArchiveIngest(read_table(spark, sf001, ARCHIVES)).facts.collect()}
+    want = dict(old)
+    want.update(new)
+    assert_same_rows(store_jobs.upsert_facts(spark, sf001).collect(), list(want.values()))
