@@ -114,20 +114,38 @@ def count_above_mean(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
+def competition_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Adds the standard competition rank of every row by ``order`` (ties share a rank, the next rank skips).
+
+    A global window would move every row to one task. Instead the rows are range-partitioned by the order
+    (equal keys always land in the same partition, so no tie spans two) and checkpointed, so that the
+    partition boundaries stay fixed; each row is ranked within its partition and shifted by the number of rows
+    in the partitions before it. Only the per-partition counts -- one row per partition -- are broadcast.
+    """
+    placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (
+        placed.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.rank().over(within) + F.col("_offset")).cast("int"))
+        .drop("_part", "_offset")
+    )
+
+
 def above_average_ranking(result: DataFrame) -> DataFrame:
     """Operators with at least two quarters above the global mean, ranked by that count, then by total.
 
-    The rank is a competition rank over the qualifying operators only (one row each). Spark evaluates a window
-    without partition keys in one task; that input is one row per qualifying operator, not per filing line.
+    The rank is a competition rank over the qualifying operators only (one row each), computed per range
+    partition (``competition_rank``), so no task holds all operators.
     """
     per = count_above_mean(result, ["RegistroANS", "RazaoSocial"], "ValorDespesas")
-    order = Window.orderBy(F.desc("trimestres_acima_media"), F.desc("total_despesas_acima_media"))
-    return (
-        per.withColumn("ranking", F.rank().over(order).cast("int"))
-        .orderBy("ranking", "RegistroANS", "RazaoSocial")
-        .select(
-            "RegistroANS", "RazaoSocial", "trimestres_acima_media", "total_despesas_acima_media", "ranking"
-        )
+    ranked = competition_rank(
+        per, [F.desc("trimestres_acima_media"), F.desc("total_despesas_acima_media")], "ranking"
+    )
+    return ranked.orderBy("ranking", "RegistroANS", "RazaoSocial").select(
+        "RegistroANS", "RazaoSocial", "trimestres_acima_media", "total_despesas_acima_media", "ranking"
     )
 
 

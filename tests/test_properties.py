@@ -85,3 +85,20 @@ def test_growth_needs_no_join(spark):
     assert "Join" not in text
     got = analytics.growth_per_entity(result).collect()[0]
     assert (got.primeiro_periodo, got.ultimo_periodo, got.Crescimento_Percentual) == ("2024-1T", "2024-2T", Decimal("50.00"))
+
+
+def test_competition_rank_across_partitions(spark):
+    # Made-up rows with many ties, spread over several range partitions.
+    rows = [(i, i % 13, (i * 7) % 5) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, a int, b int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {r.id: r.r for r in analytics.competition_rank(df, [F.desc("a"), F.desc("b")], "r").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    keys = sorted(((a, b) for _, a, b in rows), reverse=True)
+    first = {}
+    for position, key in enumerate(keys, start=1):
+        first.setdefault(key, position)
+    assert got == {i: first[(a, b)] for i, a, b in rows}
