@@ -31,8 +31,12 @@ class ArchiveIngest:
         Separator detection, parsing and the quarantine all read these lines; the checkpoint unpacks every
         archive once, and a lost executor later recomputes from the written lines, not from the ZIP bytes.
         """
-        work_root(self.archives.sparkSession)
-        return zips.archive_lines(self.archives).checkpoint()
+        spark = self.archives.sparkSession
+        work_root(spark)
+        # One task unpacks one archive; the lines are then dealt round-robin over the shuffle partitions, so a
+        # large archive does not leave its parsing to a single task.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return zips.archive_lines(self.archives).repartition(partitions).checkpoint()
 
     @cached_property
     def member_lines(self) -> DataFrame:
