@@ -318,3 +318,57 @@ SELECT RegistroANS, RazaoSocial, Ano, Trimestre, ValorDespesas, ValorAnterior,
        END AS Variacao_Percentual
 FROM c
 """
+
+
+def state_quarter_totals(result: DataFrame) -> DataFrame:
+    """Per state and quarter of the result table: total expense and the number of distinct operators."""
+    return result.groupBy("UF", "Ano", "Trimestre").agg(
+        F.sum("ValorDespesas").cast(WIDE).alias("total_despesas"),
+        F.count_distinct("RegistroANS").alias("operadoras"),
+    )
+
+
+STATE_QUARTER_TOTALS_SQL = """
+SELECT UF, Ano, Trimestre, CAST(sum(ValorDespesas) AS DECIMAL(38,2)) AS total_despesas,
+       count(DISTINCT RegistroANS) AS operadoras
+FROM result GROUP BY UF, Ano, Trimestre
+"""
+
+
+def unregistered_expense_share(facts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per quarter of the facts: total expense, the part filed under keys the registry lacks, and that part as
+    a percentage of the total (exact, rounded half up to 2 places; NULL for a zero total)."""
+    known = registry.select("RegistroANS").filter(F.col("RegistroANS").isNotNull()).distinct()
+    marked = facts.join(known.withColumn("_known", F.lit(True)), "RegistroANS", "left")
+    per = marked.groupBy("Trimestre", "Ano").agg(
+        F.sum("ValorDespesas").cast(WIDE).alias("total_despesas"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("ValorDespesas"))), F.lit(0)).cast(WIDE).alias(
+            "despesas_sem_cadastro"
+        ),
+    )
+    share = F.try_divide(F.col("despesas_sem_cadastro") * F.lit(100).cast("decimal(3,0)"), F.col("total_despesas"))
+    return per.withColumn(
+        "percentual_sem_cadastro", F.when(F.col("total_despesas") != 0, F.round(share, 2).cast(GROWTH))
+    )
+
+
+# Shares in whole hundredths of a percent, rounded half up, from amounts in whole cents (all non-negative).
+UNREGISTERED_EXPENSE_SHARE_SQL = """
+WITH marked AS (
+  SELECT f.Trimestre, f.Ano, f.ValorDespesas,
+         f.RegistroANS IN (SELECT RegistroANS FROM registry_clean WHERE RegistroANS IS NOT NULL) AS known
+  FROM facts f
+),
+per AS (
+  SELECT Trimestre, Ano, CAST(sum(ValorDespesas) AS DECIMAL(38,2)) AS total_despesas,
+         CAST(coalesce(sum(ValorDespesas) FILTER (WHERE NOT coalesce(known, false)), 0) AS DECIMAL(38,2))
+           AS despesas_sem_cadastro
+  FROM marked GROUP BY Trimestre, Ano
+)
+SELECT Trimestre, Ano, total_despesas, despesas_sem_cadastro,
+       CASE WHEN total_despesas = 0 THEN NULL ELSE CAST(
+         CAST((2 * CAST(despesas_sem_cadastro * 100 AS HUGEINT) * 10000 + CAST(total_despesas * 100 AS HUGEINT))
+              // (2 * CAST(total_despesas * 100 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))
+       AS DECIMAL(38,2)) END AS percentual_sem_cadastro
+FROM per
+"""

@@ -72,6 +72,8 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "top_growth": (analytics.TOP_GROWTH_SQL, "growth"),
     "filing_gaps": (analytics.FILING_GAPS_SQL, "facts"),
     "quarter_over_quarter": (analytics.QUARTER_OVER_QUARTER_SQL, "result"),
+    "state_quarter_totals": (analytics.STATE_QUARTER_TOTALS_SQL, "result"),
+    "unregistered_expense_share": (analytics.UNREGISTERED_EXPENSE_SHARE_SQL, "facts"),
     "region_totals": ("SELECT * FROM region_totals", "region_totals"),
     "region_distribution": (analytics.REGION_DISTRIBUTION_SQL, "region_totals"),
     "flag_above_mean": (analytics.FLAG_ABOVE_MEAN_SQL, "result"),

@@ -277,3 +277,14 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's change in expense from one filed quarter to the next."""
     return analytics.quarter_over_quarter(_model(spark, data_dir).result)
+
+
+def state_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense and operator count per state and quarter."""
+    return analytics.state_quarter_totals(_model(spark, data_dir).result)
+
+
+def unregistered_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how much of the expense is filed under operator keys the registry lacks."""
+    m = _model(spark, data_dir)
+    return analytics.unregistered_expense_share(m.facts, m.registry)
