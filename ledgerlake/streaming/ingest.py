@@ -8,9 +8,10 @@ Both streams run ``foreachBatch``. Each micro-batch
 2. recomputes the facts of the periods the batch touched, from everything landed for those periods, and
    replaces exactly those partitions of the facts table (dynamic partition overwrite).
 
-Ledger lines are landed raw and cleaned at step 2, because the name repair looks at a whole ledger member and
-a member's lines may arrive in several batches. Archives are cleaned when they arrive: an archive is whole
-in one batch and its cleaning looks only inside it.
+Ledger lines are landed raw; at step 2 only the members the batch touches are cleaned again, from all their
+landed lines, because the name repair looks at a whole ledger member and a member's lines may arrive in
+several batches. Archives are cleaned when they arrive: an archive is whole in one batch and its cleaning
+looks only inside it.
 
 The periods of one micro-batch are quarters named in archive names -- a handful -- so they are gathered on
 the driver and pushed into the Parquet scans as partition filters.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,8 +74,14 @@ def _with_period(df: DataFrame, name: str) -> DataFrame:
 
 
 def ledger_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the ledger stream, keeping ``<root>/facts`` up to date."""
-    raw_path, facts_path = f"{root}/landed_lines", f"{root}/facts"
+    """The ``foreachBatch`` function of the ledger stream, keeping ``<root>/facts`` up to date.
+
+    Only the ledger members that the batch touches are cleaned again (from all their landed lines, since the
+    name repair looks at a whole member). In a store of cleaned lines partitioned by period, their lines replace
+    the earlier ones while the other members' lines of those periods are kept; the facts of the touched periods
+    are then summed again from the merged lines.
+    """
+    raw_path, clean_path, facts_path = f"{root}/landed_lines", f"{root}/clean_lines", f"{root}/facts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,13 +90,50 @@ def ledger_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
         periods = _periods(staged)
         if not periods:
             return
-        lines = _landed(spark, raw_path, batch.schema, periods).drop(YEAR, QUARTER, BATCH)
-        facts = model.consolidate_periods(cleaning.clean_canonical_lines(cleaning.ledger_canonical_lines(lines)))
-        _replace_periods(facts, facts_path)
+        touched = staged.select("archive", "member").distinct()
+        lines = (
+            _landed(spark, raw_path, batch.schema, periods)
+            .drop(YEAR, QUARTER, BATCH)
+            .join(touched, ["archive", "member"], "left_semi")
+        )
+        clean = cleaning.clean_canonical_lines(cleaning.ledger_canonical_lines(lines))
+        fresh = clean.withColumn(YEAR, F.col("Ano")).withColumn(QUARTER, F.col("Trimestre"))
+        earlier = _periods_of(spark, clean_path, clean.schema, periods).join(
+            touched, ["archive", "member"], "left_anti"
+        )
+        merged = earlier.unionByName(fresh)
+        # The write below replaces the files the earlier lines are read from, so the lineage is cut first.
+        merged = merged.checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(YEAR, QUARTER)
+            .parquet(clean_path)
+        )
+        _replace_periods(model.consolidate_periods(merged), facts_path)
 
     return apply
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def _periods_of(spark: SparkSession, path: str, schema, periods: list[tuple[str, str]]) -> DataFrame:
+    """Stored cleaned lines of the given periods (partition columns YEAR and QUARTER)."""
+    full = StructType(list(schema.fields)).add(YEAR, "string").add(QUARTER, "string")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    cond = F.lit(False)
+    for year, quarter in periods:
+        cond = cond | ((F.col(YEAR) == year) & (F.col(QUARTER) == quarter))
+    return spark.read.schema(full).parquet(path).filter(cond)
+
+
 def archive_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the archive stream, keeping ``<root>/facts`` and the quarantine."""
     from ledgerlake.plans.archive_jobs import ArchiveIngest
