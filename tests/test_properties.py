@@ -102,3 +102,10 @@ def test_competition_rank_across_partitions(spark):
     for position, key in enumerate(keys, start=1):
         first.setdefault(key, position)
     assert got == {i: first[(a, b)] for i, a, b in rows}
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    text = plan_text(jobs.unparsable_keys(spark, sf001))
+    assert "ReadSchema: struct<REG_ANS:string>" in text
+    text = plan_text(jobs.registry_date_audit(spark, sf001))
+    assert "PushedFilters" in text and "RAZAO_SOCIAL" not in text.split("ReadSchema:")[1].split("\n")[0]
