@@ -16,6 +16,7 @@ from ledgerlake.sources import listings
 from ledgerlake.sources.tables import ARCHIVES, LISTINGS, read_table
 
 ARCHIVES_PER_ROOT = 3
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @dataclass
@@ -36,7 +37,15 @@ class ArchiveIngest:
         # One task unpacks one archive; the lines are then dealt round-robin over the shuffle partitions, so a
         # large archive does not leave its parsing to a single task.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return zips.archive_lines(self.archives).repartition(partitions).checkpoint()
+        # Each archive's bytes cross into Python in an Arrow batch of its own, so a task holds one archive in
+        # memory at a time however many it unpacks. The setting is read when the plan runs, which the eager
+        # checkpoint does right here; it is restored afterwards.
+        before = spark.conf.get(ARROW_BATCH_ROWS)
+        spark.conf.set(ARROW_BATCH_ROWS, "1")
+        try:
+            return zips.archive_lines(self.archives).repartition(partitions).checkpoint()
+        finally:
+            spark.conf.set(ARROW_BATCH_ROWS, before)
 
     @cached_property
     def member_lines(self) -> DataFrame:
