@@ -16,27 +16,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import small, stored
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import run_folder
 
 MIN_CHARS = 40
 MAX_EDITS = 2
-# Rows of one to three numbers that every task may hold in memory (tens of megabytes).
-BROADCAST_ROWS = 1_000_000
 # An edit changes the counts of at most two letters by one each.
 COUNTED = "etaoinsrhldcumfpgwybvk"
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """A stored table of narrow rows, marked for broadcast where its size allows; else the join shuffles."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def corpus_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line_no, line, line_hash) of every line of at least ``min_chars`` characters."""
     lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -98,13 +87,13 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     lines = corpus_lines(docs, min_chars)
     listed = lines.select("line_hash", F.inline(segment_keys(edits)))
     met = listed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("own").alias("own"))
-    keys = _small(_stored(met.filter("a <> b and own").select("key"), folder, "keys"))
-    members = _stored(listed.join(keys, "key").distinct(), folder, "members")
-    hashes = _small(_stored(members.select("line_hash").distinct(), folder, "hashes"))
+    keys = small(stored(met.filter("a <> b and own").select("key"), folder, "keys"))
+    members = stored(listed.join(keys, "key").distinct(), folder, "members")
+    hashes = small(stored(members.select("line_hash").distinct(), folder, "hashes"))
     texts = lines.join(hashes, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
     lower = F.lower("line")
     counts = F.array(*[F.length("line") - F.length(F.replace(lower, F.lit(c), F.lit(""))) for c in COUNTED])
-    texts = _stored(texts.withColumn("counts", counts), folder, "texts")
+    texts = stored(texts.withColumn("counts", counts), folder, "texts")
     known = members.join(texts.select("line_hash", "counts"), "line_hash")
     left = known.filter("own").select("key", F.col("line_hash").alias("a"), F.col("counts").alias("a_counts"))
     right = known.select("key", F.col("line_hash").alias("b"), F.col("counts").alias("b_counts"))
@@ -129,13 +118,13 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     """
     folder = run_folder(docs.sparkSession, "line-classes")
     groups = connected_components(similar_lines(docs, edits, min_chars), "a", "b")
-    groups = _small(_stored(groups.withColumnsRenamed({"node": "line_hash", "component": "group"}), folder, "groups"))
+    groups = small(stored(groups.withColumnsRenamed({"node": "line_hash", "component": "group"}), folder, "groups"))
     # The line's number, then a check of its text, so that rows sharing an id do not lose each other's lines.
     place = (F.shiftleft(F.col("line_no").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))).alias("place")
     lines = corpus_lines(docs, min_chars).select("doc_id", place, "line_hash").join(groups, "line_hash", "left")
     lines = lines.select("doc_id", "place", F.coalesce("group", "line_hash").alias("line_class"))
     first = lines.groupBy("line_class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = _small(_stored(first.filter("n > 1").select("line_class", "first.*"), folder, "repeated"))
+    repeated = small(stored(first.filter("n > 1").select("line_class", "first.*"), folder, "repeated"))
     repeated = repeated.withColumnsRenamed({"doc_id": "first_doc", "place": "first_place"})
     gone = lines.join(repeated, "line_class").filter("doc_id <> first_doc or place <> first_place")
     removed = gone.groupBy("doc_id").agg(F.collect_set("place").alias("removed_places"))
