@@ -89,9 +89,9 @@ def pack(
         rows, held, sequence = [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = part.column("text").cast(pa.large_binary()).to_pylist()
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = np.concatenate([, end])
+                texts = tokenizer.encode(part.column("text").cast(pa.large_binary()).to_pylist())
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
+                    ids = np.concatenate([ids, end])
                     rows.append((doc_id, ids))
                     held += len(ids)
                     if held >= block_tokens:
