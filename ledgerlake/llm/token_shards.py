@@ -54,8 +54,8 @@ def cut_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end, rest = WordTokenizer(tokenizer_path), np.array([end_id], "<u2"), np.empty(0, "<u2")
         for batch in batches:
-            for part in slices(batch, "text"):
-                texts = tokenizer.encode(part.column("text").cast(pa.large_binary()).to_pylist())
+            for part in slices(batch, "text", 1 << 21):
+                texts = tokenizer.encode(part.column("text"))
                 joined = np.concatenate([rest, *(x for ids in texts for x in (ids.astype("<u2"), end))])
                 whole = len(joined) // length
                 rest = joined[whole * length :]
