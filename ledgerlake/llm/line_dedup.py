@@ -101,8 +101,9 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     near = left.join(right, (left["key"] == right["key"]) & (F.col("a") != F.col("b")) & (apart <= 2 * edits))
     pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
-        text = texts.select(F.col("line_hash").alias(side), F.col("line").alias(f"{side}_line"), F.split("line", "").alias(f"{side}_chars"))
-        pairs = pairs.join(text, side)
+        pairs = pairs.join(texts.select(F.col("line_hash").alias(side), F.col("line").alias(f"{side}_line")), side)
+    # Stored before the characters are split, so that only the lines of pairs are split.
+    pairs = stored(pairs, folder, "pairs").withColumns({"a_chars": F.split("a_line", ""), "b_chars": F.split("b_line", "")})
     return pairs.filter(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
 
 

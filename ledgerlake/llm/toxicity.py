@@ -180,6 +180,15 @@ def score_texts(p: dict[str, np.ndarray], text: Text) -> np.ndarray:
     return out
 
 
+def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows that go to each place."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    out[at[order[starts]]] = np.add.reduceat(rows[order], starts, axis=0)
+    return out
+
+
 def _worst(owner: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The number of each text's window with the highest score."""
     order = np.lexsort((scores, owner))
@@ -223,13 +232,11 @@ def train(samples: list[tuple[str, int]], steps: int = 300, batch: int = 128, ra
             part = Text(text.hashes[distinct], grams, begin, place, text.bounds)
             vectors = embed(p, part)
             grads, d_inputs = backward(p, (vectors @ p["input"] + p["bias"])[place], used, truth[owner[some]])
-            d_projected = np.zeros((len(distinct), 6 * STATE), np.float32)
-            np.add.at(d_projected, place.ravel(), d_inputs.reshape(-1, 6 * STATE))
+            d_projected = _summed(d_inputs.reshape(-1, 6 * STATE), place.ravel(), len(distinct))
             d_vectors = d_projected @ p["input"].T
             grads |= {"input": vectors.T @ d_projected, "bias": d_projected.sum(axis=0)}
-            grads |= {k: np.zeros_like(p[k]) for k in ("word", "trigram")}
-            np.add.at(grads["word"], (part.hashes % WORD_BUCKETS).astype(np.int64), d_vectors)
-            np.add.at(grads["trigram"], grams, np.repeat(d_vectors / sizes[:, None], sizes, axis=0))
+            grads["word"] = _summed(d_vectors, (part.hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS)
+            grads["trigram"] = _summed(np.repeat(d_vectors / sizes[:, None], sizes, axis=0), grams, TRIGRAM_BUCKETS)
             step += 1
             for k, g in grads.items():
                 m, v = memory[k]
