@@ -1,13 +1,8 @@
 """Operator identity: keys that belong to one company because a chain of shared tax ids links them.
 
-This is connected components on the bipartite graph of (operator key, tax id) pairs, computed by min-label
-propagation with DataFrame joins and aggregates: every key starts with itself as label; each round a tax id
-takes the smallest label of its keys and each key the smallest label of its tax ids. After as many rounds as
-the longest chain needs, every key carries the smallest key of its component.
-
-Pairs are deduplicated first, so a tax id shared by many lines costs one pair per key, and every aggregate
-combines map-side. The labels are checkpointed to the shared checkpoint folder each round, which keeps the
-plan short however many rounds run and lets a lost executor recompute from the last round only.
+This is connected components on the graph of (operator key, tax id) pairs. Each key is linked to the smallest key of
+each of its tax ids, so a tax id shared by many keys gives one link per key; the components of those links follow in
+a number of rounds that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -17,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import coerce_key
 from ledgerlake.functions.taxid import ZERO_TAX_ID, clean_tax_id, is_valid_tax_id
+from ledgerlake.operators.components import connected_components
+
 
 def linking_tax_id(cleaned: F.Column) -> F.Column:
     """The cleaned tax id when it may link keys (valid and not all zeros), else NULL."""
@@ -39,29 +36,13 @@ def key_tax_id_pairs(clean_lines: DataFrame, raw_registry: DataFrame) -> tuple[D
 
 
 def connected_keys(keys: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(RegistroANS, group_id): the smallest key reachable through shared tax ids. Needs a checkpoint folder.
-
-    Rounds run until no label changes; labels only decrease, so the loop ends after at most as many rounds as
-    the longest chain of shared tax ids.
-    """
+    """(RegistroANS, group_id): the smallest key reachable through shared tax ids. Needs a checkpoint folder."""
     pairs = pairs.checkpoint()
-    labels = keys.select("RegistroANS", F.col("RegistroANS").alias("label")).checkpoint()
-    while True:
-        tax_labels = pairs.join(labels, "RegistroANS").groupBy("tax_id").agg(F.min("label").alias("tax_label"))
-        offered = pairs.join(tax_labels, "tax_id").groupBy("RegistroANS").agg(F.min("tax_label").alias("offered"))
-        step = (
-            labels.join(offered, "RegistroANS", "left")
-            .select(
-                "RegistroANS",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        labels = step.select("RegistroANS", "label")
-        if step.filter(F.col("label") < F.col("old")).isEmpty():
-            break
-    return labels.withColumnRenamed("label", "group_id")
+    smallest = pairs.groupBy("tax_id").agg(F.min("RegistroANS").alias("least"))
+    groups = connected_components(pairs.join(smallest, "tax_id"), "RegistroANS", "least")
+    return keys.join(groups, keys["RegistroANS"] == groups["node"], "left").select(
+        "RegistroANS", F.coalesce("component", "RegistroANS").alias("group_id")
+    )
 
 
 def identity_groups(keys: DataFrame, pairs: DataFrame) -> DataFrame:

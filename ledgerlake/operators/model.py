@@ -119,10 +119,15 @@ def build_result(registry_ph: DataFrame, facts: DataFrame, stats: DataFrame) ->
     dated = facts.filter(F.col("Ano").rlike(r"^[0-9]{4}$")).select(
         "RegistroANS", "Trimestre", F.col("Ano").cast("int").alias("Ano"), "ValorDespesas"
     )
+    # Stats are kept per key, name and state, so a key with two registry names has two rows of them.
+    own = stats.select(
+        *[F.col(c).alias(f"stats_{c}") for c in ("RegistroANS", "RazaoSocial", "UF")], "TotalDespesas", "MediaTrimestral", "DesvioPadrao"
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"stats_{c}")) for c in ("RazaoSocial", "UF")]
     return (
         registry_ph.select(*REGISTRY_COLUMNS)
         .join(dated, "RegistroANS")
-        .join(stats.select("RegistroANS", "TotalDespesas", "MediaTrimestral", "DesvioPadrao"), "RegistroANS", "left")
+        .join(own, [F.col("RegistroANS") == F.col("stats_RegistroANS"), *same], "left")
         .select(*RESULT_COLUMNS)
         .orderBy("RegistroANS", "Ano", "Trimestre")
     )

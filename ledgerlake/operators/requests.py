@@ -37,8 +37,8 @@ def route_of(path: Column) -> Column:
 
 
 def _decode(text: Column) -> Column:
-    # Form decoding: '+' is a blank, %XX are UTF-8 bytes; a malformed escape leaves the text as written.
-    return F.coalesce(F.try_url_decode(text), text)
+    # Form decoding: '+' is a blank, %XX are UTF-8 bytes; a '%' that starts no escape stands for itself.
+    return F.coalesce(F.try_url_decode(F.regexp_replace(text, "%(?![0-9a-fA-F]{2})", "%25")), text)
 
 
 def _param(pairs: Column, name: str) -> Column:
@@ -244,7 +244,7 @@ def statistics_answers(served: DataFrame) -> DataFrame:
         payload = rows.drop("_o")
         ranked = F.array_sort(F.collect_list(F.struct(F.col("_o").alias("o"), F.struct(*payload.columns).alias("r"))))
         parts.append(
-            rows.agg(F.to_json(F.transform(ranked, lambda x: x["r"])).alias("answer")).select(
+            rows.agg(F.to_json(F.transform(ranked, lambda x: x["r"]), {"ignoreNullFields": "false"}).alias("answer")).select(
                 F.lit(route).alias("route"), "answer"
             )
         )

@@ -125,7 +125,9 @@ def list_page_json(served: DataFrame, q: str | None = None, page: int = 1, limit
         F.array_sort(F.collect_list(F.struct(F.col("position"), record.alias("r")))), lambda x: x["r"]
     )
     envelope = rows.agg(data.alias("data")).select(
-        F.to_json(F.struct(F.lit(page).alias("page"), F.lit(limit).alias("limit"), total.alias("total"), "data")).alias(
+        F.to_json(
+            F.struct(F.lit(page).alias("page"), F.lit(limit).alias("limit"), total.alias("total"), "data"), {"ignoreNullFields": "false"}
+        ).alias(
             "json"
         )
     )

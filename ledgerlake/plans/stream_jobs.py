@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import requests as api
 from ledgerlake.operators import serving
-from ledgerlake.plans.store import read_stored
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import ARCHIVES, EXPORT, LEDGER, REQUESTS, read_table, stream_table
 from ledgerlake.streaming import ingest
@@ -40,20 +39,15 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_archive_stream(spark, data_dir, run_folder(spark, "stream_archive_ingest"))
 
 
+def run_request_counts(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    source = stream_table(spark, data_dir, REQUESTS, max_files_per_trigger)
+    ingest.start_stream(source, request_streams.counts_batch_writer(root), root).awaitTermination()
+    return request_streams.read_counts(spark, root)
+
+
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly request counts per route after the whole log has streamed in."""
-    root = run_folder(spark, "stream_request_counts")
-    name = f"stream_request_counts/{root.rsplit('/', 1)[-1]}"
-    counts = request_streams.hourly_route_counts(stream_table(spark, data_dir, REQUESTS))
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(request_streams.counts_batch_writer(name))
-        .option("checkpointLocation", f"{root}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_stored(spark, name).select("window_start", "route", "requests")
+    return run_request_counts(spark, data_dir, run_folder(spark, "stream_request_counts"))
 
 
 def stream_answer_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:

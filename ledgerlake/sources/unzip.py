@@ -9,12 +9,15 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
+# A truncated or damaged archive, damaged compressed bytes, an encrypted member, an unknown compression.
+UNREADABLE = (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, RuntimeError)
 
 LINES_SCHEMA = "archive_id bigint, member string, line_no bigint, line string, error string"
 _ARROW_SCHEMA = pa.schema(
@@ -76,14 +79,14 @@ def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content))
                 names = [n for n in zf.namelist() if n.lower().endswith(".csv")]
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            except UNREADABLE:
                 yield _batch(archive_id, None, [None], [None], UNREADABLE_ARCHIVE)
                 continue
             try:
                 for name in names:
                     for numbers, lines in _member_lines(zf, name):
                         yield _batch(archive_id, name, numbers, lines)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            except UNREADABLE:
                 yield _batch(archive_id, None, [None], [None], UNREADABLE_ARCHIVE)
             finally:
                 zf.close()

@@ -176,4 +176,5 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine").drop(BATCH)
+    schema = f"archive_id long, file_name string, member string, reason string, {BATCH} long"
+    return spark.read.schema(schema).parquet(f"{root}/quarantine").drop(BATCH)

@@ -1,9 +1,7 @@
 """Streaming jobs over the API request log: hourly counts per route, and answers to list requests.
 
-Hourly counts are a windowed aggregation with a 6-hour watermark on the request time, so requests that arrive
-up to 6 hours late still count, and state older than that is dropped. Each micro-batch emits the windows it
-changed ("update" mode) and ``foreachBatch`` replaces those (window, route) rows in the stored counts, so the
-stored table always holds the latest count of every window.
+Hourly counts are kept as partial counts per micro-batch and summed when read. A request counts however late it
+arrives, no state grows with the log, and a replayed micro-batch overwrites its own partial counts.
 
 List requests are answered per micro-batch against the fixed served table; answers and invalid requests are
 landed under the micro-batch id, so a replayed batch overwrites its own rows instead of adding them again.
@@ -19,33 +17,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators import requests as api
-from ledgerlake.plans.store import upsert_by_key
 
-LATENESS = "6 hours"
-WINDOW = "1 hour"
 BATCH = "p_batch"
 
 
-def hourly_route_counts(request_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Requests per (hour of requested_at, route); windows stay open for requests up to ``lateness`` late."""
+def hourly_route_counts(requests: DataFrame) -> DataFrame:
+    """Requests per (hour of requested_at, route)."""
     return (
-        request_stream.withWatermark("requested_at", lateness)
-        .groupBy(F.window("requested_at", WINDOW).alias("w"), api.route_of(F.col("path")).alias("route"))
+        requests.filter("requested_at is not null")
+        .groupBy(F.date_trunc("hour", "requested_at").alias("window_start"), api.route_of(F.col("path")).alias("route"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("w.start").alias("window_start"), "route", "requests")
     )
 
 
-def counts_batch_writer(table_name: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that replaces the changed (window, route) counts in a stored table."""
+def _land(rows: DataFrame, path: str, batch_id: int) -> None:
+    (
+        rows.withColumn(BATCH, F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
+
+def counts_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that lands the partial counts of a micro-batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_day", F.to_date("window_start"))
-        upsert_by_key(batch.sparkSession, table_name, rows, ["window_start", "route"], ["window_day"])
+        _land(hourly_route_counts(batch), f"{root}/counts", batch_id)
 
     return apply
 
 
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour and route over all micro-batches."""
+    landed = spark.read.schema(f"window_start timestamp, route string, requests long, {BATCH} long").parquet(f"{root}/counts")
+    return landed.groupBy("window_start", "route").agg(F.sum("requests").alias("requests"))
+
+
 def list_answers_batch_writer(served: DataFrame, root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that answers the list requests of a micro-batch and lands the answers."""
 
@@ -53,13 +62,7 @@ def list_answers_batch_writer(served: DataFrame, root: str) -> Callable[[DataFra
         answers = api.answer_list_requests(batch, served)
         invalid = api.invalid_list_requests(batch)
         for frame, name in ((answers, "answers"), (invalid, "invalid")):
-            (
-                frame.withColumn(BATCH, F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
-                .parquet(f"{root}/{name}")
-            )
+            _land(frame, f"{root}/{name}", batch_id)
 
     return apply
 
