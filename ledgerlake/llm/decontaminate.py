@@ -96,7 +96,7 @@ def _search(windows: Windows | SimpleNamespace, terms: np.ndarray, counts: np.nd
         return
     ends = np.cumsum(counts)
     at = np.minimum(np.searchsorted(terms, windows.terms), len(terms) - 1)
-    held = np.where(terms[at] == windows.terms, counts[at], 0)
+    held = np.where(terms[at] == windows.terms, counts[at], 0).astype(np.int64)
     used = windows.rows >= 0
     frequency = np.where(used, held[windows.rows], np.iinfo(np.int64).max)
     for w in np.flatnonzero(frequency.min(axis=1) > 0):
