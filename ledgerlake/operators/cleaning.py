@@ -178,9 +178,19 @@ def clean_canonical_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_ledger(ledger: DataFrame) -> DataFrame:
-    """Every kept ledger line, cleaned: one row per line that does not have both balances at 0."""
-    return clean_canonical_lines(ledger_canonical_lines(ledger)).select(*CLEAN_COLUMNS)
+def expense_lines(ledger: DataFrame) -> DataFrame:
+    """Key, period and closing balance of every kept ledger line, for callers that need neither tax id nor name.
+
+    Reads only the columns behind these three and needs no look at the rest of a line's member.
+    """
+    lines = rename_aliases(ledger).select(
+        coerce_key(F.col("RegistroANS")).alias("RegistroANS"),
+        quarter_from_name(F.col("archive")).alias("Trimestre"),
+        year_from_name(F.col("archive")).alias("Ano"),
+        clamp_negative(parse_decimal_comma(F.col("ValorDespesas"))).alias("ValorDespesas"),
+        clamp_negative(parse_decimal_comma(F.col("VL_SALDO_INICIAL"))).alias("VL_SALDO_INICIAL"),
+    )
+    return drop_zero_lines(lines).drop("VL_SALDO_INICIAL")
 
 
 def name_conflicts(ledger: DataFrame) -> DataFrame:

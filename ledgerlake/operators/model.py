@@ -56,6 +56,11 @@ def consolidate_periods(clean_lines: DataFrame, order: str = "ord") -> DataFrame
     )
 
 
+def period_expenses(expense_lines: DataFrame) -> DataFrame:
+    """The facts without tax id, name and opening balance: one row per (RegistroANS, Trimestre, Ano)."""
+    return expense_lines.groupBy(*FACT_KEY).agg(F.sum("ValorDespesas").cast(MONEY).alias("ValorDespesas"))
+
+
 def aggregate_expenses(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Per-operator total, quarterly mean (rounded half up to cents) and sample standard deviation.
 

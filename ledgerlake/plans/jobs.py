@@ -67,12 +67,12 @@ def build_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return model.orphan_keys(m.facts, m.registry)
+    return model.orphan_keys(m.expenses, m.registry)
 
 
 def enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return model.enrich_facts(m.facts, m.registry_with_placeholders)
+    return model.enrich_facts(m.expenses, m.registry_with_placeholders)
 
 
 def enrich_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def growth_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return analytics.region_distribution(m.facts, m.registry_with_placeholders)
+    return analytics.region_distribution(m.expenses, m.registry_with_placeholders)
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return analytics.region_totals(m.facts, m.registry_with_placeholders)
+    return analytics.region_totals(m.expenses, m.registry_with_placeholders)
 
 
 def above_average_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarters missing between each operator's first and last filing."""
-    return analytics.filing_gaps(_model(spark, data_dir).facts)
+    return analytics.filing_gaps(_model(spark, data_dir).expenses)
 
 
 def quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,4 +287,4 @@ def state_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def unregistered_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, how much of the expense is filed under operator keys the registry lacks."""
     m = _model(spark, data_dir)
-    return analytics.unregistered_expense_share(m.facts, m.registry)
+    return analytics.unregistered_expense_share(m.expenses, m.registry)

@@ -1,8 +1,8 @@
 """The batch model: landed ledger lines and the raw registry to facts, registry, stats and the result table.
 
-``Model`` builds the four tables lazily from the landed tables and shares the intermediate frames. The facts,
-which every later table reads, are checkpointed once, so the ledger is cleaned once per model. ``refresh_model`` (in ``plans.store``) materialises
-them as stored tables instead.
+``Model`` builds the four tables lazily from the landed tables and shares the intermediate frames. The expenses per
+key and period, which every later table reads, are checkpointed once. ``refresh_model`` (in ``plans.store_jobs``)
+materialises the tables as stored tables instead.
 """
 
 from __future__ import annotations
@@ -44,13 +44,19 @@ class Model:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The facts, checkpointed to the shared folder.
+        """The full facts, checkpointed to the shared folder, so that the ledger is cleaned once for all their uses."""
+        work_root(self.ledger.sparkSession)
+        return self.facts_plan.checkpoint()
 
-        Stats, placeholders and the result all read the facts; the checkpoint makes the ledger cleaning run once
-        for all of them instead of once per use, and cuts the lineage back to the landed lines.
+    @cached_property
+    def expenses(self) -> DataFrame:
+        """Key, period and expense of the facts, checkpointed to the shared folder.
+
+        Stats, placeholders, the result and the analyses need no more than this, so their plans read only
+        the ledger columns behind it and repair no names.
         """
         work_root(self.ledger.sparkSession)
-        return self.facts_plan.checkpoint()
+        return model.period_expenses(cleaning.expense_lines(self.ledger)).checkpoint()
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -58,12 +64,12 @@ class Model:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return model.aggregate_expenses(self.facts, self.registry)
+        return model.aggregate_expenses(self.expenses, self.registry)
 
     @cached_property
     def registry_with_placeholders(self) -> DataFrame:
-        return model.registry_with_placeholders(self.registry, self.facts)
+        return model.registry_with_placeholders(self.registry, self.expenses)
 
     @cached_property
     def result(self) -> DataFrame:
-        return model.build_result(self.registry_with_placeholders, self.facts, self.stats)
+        return model.build_result(self.registry_with_placeholders, self.expenses, self.stats)
