@@ -102,8 +102,8 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_hash").alias(side), F.col("line").alias(f"{side}_line")), side)
-    # Stored before the characters are split, so that only the lines of pairs are split.
-    pairs = stored(pairs, folder, "pairs").withColumns({"a_chars": F.split("a_line", ""), "b_chars": F.split("b_line", "")})
+    # Stored with the characters split, or the optimizer would split a line again for each character compared.
+    pairs = stored(pairs.withColumns({"a_chars": F.split("a_line", ""), "b_chars": F.split("b_line", "")}), folder, "pairs")
     return pairs.filter(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
 
 
