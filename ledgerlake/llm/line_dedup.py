@@ -3,7 +3,7 @@
 Similar lines are found by a segment-partition edit join. A line within k edits of another keeps at least one of the
 other's k + 1 segments whole, shifted by at most k places. So each line is listed under its own segments, and probes
 the segments of lines that are as long as itself or up to k characters shorter, at the few positions that the edits
-allow. Lines that meet are compared by letter counts, then verified by a banded bit-parallel edit distance.
+allow. Lines that meet are compared by letter counts, then verified by a banded edit distance.
 
 Everything is DataFrame expressions. Only hashes of segments are shuffled: a first pass finds the segments under
 which different lines meet, and only the lines behind those are read again with their text.
@@ -48,39 +48,6 @@ def segment_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts are at most ``edits`` edits apart, by a bit-parallel automaton on a band of diagonals.
-
-    Word e of the state has bit d set when the first j characters of ``b`` can be turned into the first
-    j + d - edits characters of ``a`` with at most e edits. Each character of ``b`` updates all diagonals at once.
-    """
-    width = 2 * edits + 1
-    band = (1 << width) - 1
-    first = F.array(*[F.lit(((1 << (e + 1)) - 1) << edits & band) for e in range(edits + 1)])
-
-    def step(state: Column, at: Column) -> Column:
-        same = reduce(
-            Column.bitwiseOR,
-            [F.when(F.get(F.col("a_chars"), at + d - edits) == F.get(F.col("b_chars"), at), 1 << d).otherwise(0) for d in range(width)],
-        )
-        # Substitution stays on the diagonal, an added character moves one down, a dropped one moves one up.
-        moved = F.transform(state, lambda r: r.bitwiseOR(F.shiftright(r, 1)))
-        kept = F.transform(state, lambda r: r.bitwiseAND(same))
-        below = F.concat(F.array(F.lit(0)), F.slice(moved, 1, edits))
-        own = F.zip_with(kept, below, Column.bitwiseOR)
-        return F.aggregate(
-            own,
-            F.array().cast("array<int>"),
-            lambda done, r: F.concat(
-                done, F.array(r.bitwiseOR(F.shiftleft(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), 1)).bitwiseAND(F.lit(band)))
-            ),
-        )
-
-    end = F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), first, step)
-    longer = F.length(a) - F.length(b)
-    return F.when(F.abs(longer) <= edits, F.getbit(F.element_at(end, -1), longer + edits) == 1).otherwise(False)
-
-
 def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): hashes of different lines that are at most ``edits`` edits apart, each pair once."""
     folder = run_folder(docs.sparkSession, "similar-lines")
@@ -102,9 +69,8 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_hash").alias(side), F.col("line").alias(f"{side}_line")), side)
-    # Stored with the characters split, or the optimizer would split a line again for each character compared.
-    pairs = stored(pairs.withColumns({"a_chars": F.split("a_line", ""), "b_chars": F.split("b_line", "")}), folder, "pairs")
-    return pairs.filter(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
+    distance = F.levenshtein("a_line", "b_line", edits)  # -1 beyond the threshold
+    return pairs.filter(distance >= 0).select("a", "b")
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
