@@ -3,7 +3,7 @@
 Similar lines are found by a segment-partition edit join. A line within k edits of another keeps at least one of the
 other's k + 1 segments whole, shifted by at most k places. So each line is listed under its own segments, and probes
 the segments of lines that are as long as itself or up to k characters shorter, at the few positions that the edits
-allow. Lines that meet are compared by letter counts, then verified by a banded edit distance.
+allow. Lines that meet are compared by letter counts, then verified by a banded bit-parallel edit distance.
 
 Everything is DataFrame expressions. Only hashes of segments are shuffled: a first pass finds the segments under
 which different lines meet, and only the lines behind those are read again with their text.
@@ -48,6 +48,44 @@ def segment_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two texts are at most ``edits`` (0 to 4) edits apart, by a bit-parallel automaton on a band of diagonals.
+
+    The state is one number with a field of bits for each count of edits e. Bit d of field e is set when the characters
+    of ``b`` so far can be turned into as many characters of ``a``, plus d - ``edits``, with at most e edits. Each
+    character of ``b`` updates all fields and diagonals at once.
+    """
+    if not 0 <= edits <= 4:
+        raise ValueError("the automaton's state holds 0 to 4 edits")
+    width, fields = 2 * edits + 1, edits + 1
+    number = lambda n: F.lit(n).cast("long")
+    every = sum(1 << e * width for e in range(fields))
+    whole = (1 << fields * width) - 1
+
+    def same(a_chars: Column, char: Column, at: Column) -> Column:
+        """The diagonals on which the character of ``b`` equals that of ``a``."""
+        bits = [F.when(F.get(a_chars, at + d - edits) == char, number(1 << d)).otherwise(number(0)) for d in range(width)]
+        return reduce(Column.__add__, bits)
+
+    def skip(state: Column) -> Column:
+        """Adds what is reached by passing over characters of ``a``: one more edit and one diagonal up for each."""
+        steps = [F.shiftleft(state, i * (width + 1)).bitwiseAND(number(whole - every * ((1 << i) - 1))) for i in range(1, fields)]
+        return reduce(Column.bitwiseOR, steps, state)
+
+    def read(state: Column, equal: Column) -> Column:
+        """Reads a character of ``b``: an equal one keeps its place, a replaced or an added one costs an edit."""
+        added = F.shiftright(state, 1).bitwiseAND(number(whole - (every << width - 1)))
+        edited = F.shiftleft(state.bitwiseOR(added), width).bitwiseAND(number(whole))
+        return state.bitwiseAND(equal * number(every)).bitwiseOR(edited)
+
+    # The one-element array names the characters of ``a``, so that they are split once and not for each comparison.
+    equal = F.transform(F.array(F.split(a, "")), lambda chars: F.transform(F.split(b, ""), lambda c, at: same(chars, c, at)))[0]
+    start = number(sum(1 << edits + e * width for e in range(fields)))
+    end = F.aggregate(equal, start, lambda state, bits: read(skip(state), bits), skip)
+    longer = F.length(a) - F.length(b)
+    return F.when(F.abs(longer) <= edits, F.getbit(end, longer + edits + edits * width) == 1).otherwise(False)
+
+
 def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): hashes of different lines that are at most ``edits`` edits apart, each pair once."""
     folder = run_folder(docs.sparkSession, "similar-lines")
@@ -69,8 +107,7 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_hash").alias(side), F.col("line").alias(f"{side}_line")), side)
-    distance = F.levenshtein("a_line", "b_line", edits)  # -1 beyond the threshold
-    return pairs.filter(distance >= 0).select("a", "b")
+    return pairs.filter(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b")
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -70,6 +70,15 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2, 4])
+def test_bit_parallel_edit_distance(spark, edits):
+    rng = random.Random(edits)
+    texts = ["".join(rng.choices("aé😀", k=rng.randint(1, 9))) for _ in range(400)]
+    pairs = spark.createDataFrame(list(zip(texts[::2], texts[1::2], strict=True)), "a string, b string")
+    near = line_dedup.within_edits(F.col("a"), F.col("b"), edits)
+    assert all(r.near == (distance(r.a, r.b) <= edits) for r in pairs.select("a", "b", near.alias("near")).collect())
+
+
 def test_similar_lines_match_brute_force(spark):
     rng, lines = random.Random(1), set()
     base = ["".join(rng.choices("abcd é", k=rng.randint(10, 16))) for _ in range(15)]
