@@ -132,13 +132,18 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     repeated = repeated.withColumnsRenamed({"doc_id": "first_doc", "place": "first_place"})
     gone = lines.join(repeated, "line_class").filter("doc_id <> first_doc or place <> first_place")
     removed = gone.groupBy("doc_id").agg(F.collect_set("place").alias("removed_places"))
-    text_lines = F.split("text", "\n")
-    places = F.transform(text_lines, lambda x, i: F.shiftleft(i.cast("long"), 32) + F.crc32(x.cast("binary")))
-    kept = F.array_except(places, "removed_places")
-    text = F.array_join(F.transform(kept, lambda p: F.get(text_lines, F.shiftright(p, 32).cast("int"))), "\n")
-    cut = F.col("removed_places").isNotNull() & F.col("text").isNotNull()
+
+    def without_removed(text_lines: Column) -> Column:
+        places = F.transform(text_lines, lambda x, i: F.shiftleft(i.cast("long"), 32) + F.crc32(x.cast("binary")))
+        kept = F.array_except(places, "removed_places")
+        text = F.array_join(F.transform(kept, lambda p: F.get(text_lines, F.shiftright(p, 32).cast("int"))), "\n")
+        return F.struct(text.alias("text"), (F.size(text_lines) - F.size(kept)).cast("long").alias("n"))
+
+    # As above, the one-element array lets a text be split once, not once for each of its lines.
+    left = F.transform(F.array(F.split("text", "\n")), without_removed)[0]
+    cut = F.when(F.col("removed_places").isNotNull() & F.col("text").isNotNull(), left)
     others = [c for c in docs.columns if c != "lines_removed"]
     return docs.join(removed, "doc_id", "left").select(
-        *[F.when(cut, text).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in others],
-        F.when(cut, F.size(text_lines) - F.size(kept)).otherwise(0).cast("long").alias("lines_removed"),
+        *[F.coalesce(cut["text"], "text").alias("text") if c == "text" else docs[c] for c in others],
+        F.coalesce(cut["n"], F.lit(0)).cast("long").alias("lines_removed"),
     )
