@@ -178,19 +178,20 @@ def clean_canonical_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def expense_lines(ledger: DataFrame) -> DataFrame:
-    """Key, period and closing balance of every kept ledger line, for callers that need neither tax id nor name.
+def balance_lines(ledger: DataFrame) -> DataFrame:
+    """File, key, period and balances of every kept ledger line, for callers that need neither tax id nor name.
 
-    Reads only the columns behind these three and needs no look at the rest of a line's member.
+    Reads only the columns behind these and needs no look at the rest of a line's member.
     """
     lines = rename_aliases(ledger).select(
+        *MEMBER,
         coerce_key(F.col("RegistroANS")).alias("RegistroANS"),
         quarter_from_name(F.col("archive")).alias("Trimestre"),
         year_from_name(F.col("archive")).alias("Ano"),
         clamp_negative(parse_decimal_comma(F.col("ValorDespesas"))).alias("ValorDespesas"),
         clamp_negative(parse_decimal_comma(F.col("VL_SALDO_INICIAL"))).alias("VL_SALDO_INICIAL"),
     )
-    return drop_zero_lines(lines).drop("VL_SALDO_INICIAL")
+    return drop_zero_lines(lines)
 
 
 def name_conflicts(ledger: DataFrame) -> DataFrame:

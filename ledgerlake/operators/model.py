@@ -56,9 +56,26 @@ def consolidate_periods(clean_lines: DataFrame, order: str = "ord") -> DataFrame
     )
 
 
-def period_expenses(expense_lines: DataFrame) -> DataFrame:
+def period_expenses(balance_lines: DataFrame) -> DataFrame:
     """The facts without tax id, name and opening balance: one row per (RegistroANS, Trimestre, Ano)."""
-    return expense_lines.groupBy(*FACT_KEY).agg(F.sum("ValorDespesas").cast(MONEY).alias("ValorDespesas"))
+    return balance_lines.groupBy(*FACT_KEY).agg(F.sum("ValorDespesas").cast(MONEY).alias("ValorDespesas"))
+
+
+def facts_by_member(balance_lines: DataFrame) -> DataFrame:
+    """What each ledger file adds to each facts row: its number of lines and their sums, repeated lines included."""
+    return balance_lines.groupBy(*FACT_KEY, "archive", "member").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("ValorDespesas").cast(MONEY).alias("ValorDespesas"),
+        F.sum("VL_SALDO_INICIAL").cast(MONEY).alias("VL_SALDO_INICIAL"),
+    )
+
+
+FACTS_BY_MEMBER_SQL = """
+SELECT RegistroANS, Trimestre, Ano, archive, member, count(*) AS n_lines,
+       CAST(sum(ValorDespesas) AS DECIMAL(18, 2)) AS ValorDespesas,
+       CAST(sum(VL_SALDO_INICIAL) AS DECIMAL(18, 2)) AS VL_SALDO_INICIAL
+FROM clean_lines GROUP BY ALL
+"""
 
 
 def aggregate_expenses(facts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ _FACTS = "SELECT CNPJ, RegistroANS, RazaoSocial, Trimestre, Ano, ValorDespesas,
 # statement needs are found by name in its text.
 STATEMENTS: dict[str, tuple[str, str | None]] = {
     "clean_ledger": (cleaning.CLEAN_LEDGER_SQL, "clean_lines"),
+    "facts_by_member": (model.FACTS_BY_MEMBER_SQL, "clean_lines"),
     "rename_aliases": (cleaning.RENAME_ALIASES_SQL, None),
     "name_conflicts": (cleaning.NAME_CONFLICTS_SQL, None),
     "name_repairs": (cleaning.NAME_REPAIRS_SQL, None),

@@ -47,6 +47,11 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(spark, _model(spark, data_dir).facts_plan, "facts", FACTS_PARTITIONS)
 
 
+def facts_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every facts row broken down by the ledger files behind it, to trace a fact back to its source."""
+    return model.facts_by_member(cleaning.balance_lines(read_table(spark, data_dir, LEDGER)))
+
+
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(spark, _model(spark, data_dir).registry, "registry_clean")
 

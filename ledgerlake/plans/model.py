@@ -56,7 +56,7 @@ class Model:
         the ledger columns behind it and repair no names.
         """
         work_root(self.ledger.sparkSession)
-        return model.period_expenses(cleaning.expense_lines(self.ledger)).checkpoint()
+        return model.period_expenses(cleaning.balance_lines(self.ledger)).checkpoint()
 
     @cached_property
     def registry(self) -> DataFrame:
