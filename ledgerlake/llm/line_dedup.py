@@ -20,8 +20,11 @@ from ledgerlake.llm.tables import small, stored
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import run_folder
 
+# Only lines of so many characters are compared by edits; equal lines are found at any length.
 MIN_CHARS = 40
 MAX_EDITS = 2
+# A letter or a digit. Blank lines, rules and lone brackets have none: they lay out a text and may repeat.
+WORD = r"[\p{L}\p{N}]"
 # An edit changes the counts of at most two letters by one each.
 COUNTED = "etaoinsrhldcumfpgwybvk"
 
@@ -114,9 +117,9 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     """``docs`` with every repeated line removed from ``text`` but for its first occurrence, and the number of lines
     removed (``lines_removed``).
 
-    Lines of at least ``min_chars`` characters form classes: equal lines, and lines connected by steps of at most
+    Lines form classes: equal lines, and lines of at least ``min_chars`` characters connected by steps of at most
     ``edits`` edits. The occurrence with the smallest doc_id, then the smallest line number, stays. Shorter lines
-    stay everywhere. A NULL text stays NULL, and a text whose lines all go becomes empty. Rows without doc_id are not
+    without a letter or digit, such as blank ones, stay everywhere. A NULL text stays NULL, and a text whose lines all go becomes empty. Rows without doc_id are not
     compared and stay as they are; rows that share a doc_id and a line at the same place keep or lose it together.
     All other columns are kept, but for an earlier ``lines_removed``. An empty table gives an empty result.
     """
@@ -125,7 +128,8 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     groups = small(stored(groups.withColumnsRenamed({"node": "line_hash", "component": "group"}), folder, "groups"))
     # The line's number, then a check of its text, so that rows sharing an id do not lose each other's lines.
     place = (F.shiftleft(F.col("line_no").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))).alias("place")
-    lines = corpus_lines(docs, min_chars).select("doc_id", place, "line_hash").join(groups, "line_hash", "left")
+    lines = corpus_lines(docs, 1).filter((F.length("line") >= min_chars) | F.col("line").rlike(WORD))
+    lines = lines.select("doc_id", place, "line_hash").join(groups, "line_hash", "left")
     lines = lines.select("doc_id", "place", F.coalesce("group", "line_hash").alias("line_class"))
     first = lines.groupBy("line_class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = small(stored(first.filter("n > 1").select("line_class", "first.*"), folder, "repeated"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import chat, decontaminate, language, line_dedup, packing, quality_rules, simhash, token_shards, toxicity, warc
 from ledgerlake.llm.tokens import WordTokenizer
 from ledgerlake.session import run_folder
@@ -100,12 +101,21 @@ def test_repeated_lines_stay_once(spark, docs):
     rows = [(1, f"{line}\nshort\nown"), (2, f"short\n{line}.\nshort"), (3, line), (4, None), (None, line), (5, "")]
     out = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.lines_removed) for r in out} == {
-        1: (rows[0][1], 0), 2: ("short\nshort", 1), 3: ("", 1), 4: (None, 0), None: (line, 0), 5: ("", 0),
+        1: (rows[0][1], 0), 2: ("", 3), 3: ("", 1), 4: (None, 0), None: (line, 0), 5: ("", 0),
     }
     assert line_dedup.dedup_lines(docs).columns == [*docs.columns, "lines_removed"]
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_repeats_go_and_leave_no_stubs(spark):
+    text = "All rights reserved.\n\n---\nthis made up line is long enough to be compared with others"
+    rows = [(1, text), (2, text), (3, "All rights reserved.\n\n---\nnew"), (4, "\n---")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.dedup_lines(df).collect()}
+    assert out == {1: (text, 0), 2: ("\n---", 2), 3: ("\n---\nnew", 1), 4: ("\n---", 0)}
+    assert {r.doc_id for r in corpus_pipeline.remove_repeated_lines(spark, df, "").collect()} == {1, 3, 4}
+
+
 def test_archives_round_trip_over_any_ranges(spark):
     big = random.Random(3).randbytes(30_000)
     rows = [(3, "http://a", big), (1, None, big), (1, None, big), (None, "b", b"\x1f\x8b\x08" * 50), (4, "c", None), (5, "d", b"x"), (6, "d", b"x")]
