@@ -99,8 +99,7 @@ def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_
     members = stored(listed.join(keys, "key").distinct(), folder, "members")
     hashes = small(stored(members.select("line_hash").distinct(), folder, "hashes"))
     texts = lines.join(hashes, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
-    lower = F.lower("line")
-    counts = F.array(*[F.length("line") - F.length(F.replace(lower, F.lit(c), F.lit(""))) for c in COUNTED])
+    counts = F.array(*[F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED])
     texts = stored(texts.withColumn("counts", counts), folder, "texts")
     known = members.join(texts.select("line_hash", "counts"), "line_hash")
     left = known.filter("own").select("key", F.col("line_hash").alias("a"), F.col("counts").alias("a_counts"))

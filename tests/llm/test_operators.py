@@ -96,6 +96,12 @@ def test_similar_lines_match_brute_force(spark):
     assert found == {frozenset((a, b)) for i, a in enumerate(used) for b in used[:i] if distance(a, b) <= 2}
 
 
+def test_similar_lines_with_letters_that_grow_in_lower_case(spark):
+    line = "ISTANBUL is named in this made up line, which is long enough"
+    df = spark.createDataFrame([(1, line), (2, line.replace("I", "İ", 1))], "doc_id long, text string")
+    assert line_dedup.similar_lines(df).count() == 1
+
+
 def test_repeated_lines_stay_once(spark, docs):
     line = "this made up line is long enough to be compared with others"
     rows = [(1, f"{line}\nshort\nown"), (2, f"short\n{line}.\nshort"), (3, line), (4, None), (None, line), (5, "")]
