@@ -16,10 +16,10 @@ from ledgerlake.plans.store import FACTS_PARTITIONS, store_table
 from ledgerlake.session import work_root
 from ledgerlake.sources.tables import ARCHIVES, EXPORT, LEDGER, REGISTRY, REQUESTS, read_table
 
-# Parameters of the registered search and paging reports.
-LIST_TERM = "ltda"
-LIST_PAGE = 2
-LIST_LIMIT = 10
+# The list's defaults: the first page of all rows, as an empty term matches every row.
+LIST_TERM = ""
+LIST_PAGE = 1
+LIST_LIMIT = 50
 CHART_LIMIT = 15
 
 
