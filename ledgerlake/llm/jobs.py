@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, language, line_dedup, packing, quality_rules, simhash, token_shards, toxicity, warc
+from ledgerlake.llm import decontaminate, embedding_join, language, lexical_search, line_dedup, packing, quality_rules, simhash, token_shards, toxicity, warc
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import read_table
 
@@ -113,3 +113,13 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: doc_id, fingerprint, component_id."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item: item_id, rank, doc_id, score."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def find_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more: vec_id, n_links, component_id, kept."""
+    return embedding_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
