@@ -54,8 +54,8 @@ CLEAN_COLUMNS = [
 ]
 
 
-def rename_aliases(ledger: DataFrame) -> DataFrame:
-    """Maps the ledger's source headers to canonical names; every value stays raw text.
+def rename_aliases(ledger: DataFrame, *more: Column | str) -> DataFrame:
+    """Maps the ledger's source headers to canonical names; every value stays raw text. Adds the columns ``more``.
 
     REG_ANS -> RegistroANS; VL_SALDO_FINAL, else VALOR -> ValorDespesas; CNPJ_OPERADORA -> CNPJ;
     RAZAO_SOCIAL, else NM_RAZAO_SOCIAL -> RazaoSocial; DT_REGISTRO -> Data.
@@ -71,6 +71,7 @@ def rename_aliases(ledger: DataFrame) -> DataFrame:
         F.col("CNPJ_OPERADORA").alias("CNPJ"),
         F.coalesce("RAZAO_SOCIAL", "NM_RAZAO_SOCIAL").alias("RazaoSocial"),
         F.col("DT_REGISTRO").alias("Data"),
+        *more,
     )
 
 
@@ -178,12 +179,13 @@ def clean_canonical_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def balance_lines(ledger: DataFrame) -> DataFrame:
+def balance_lines(ledger: DataFrame, **more: Column) -> DataFrame:
     """File, key, period and balances of every kept ledger line, for callers that need neither tax id nor name.
 
-    Reads only the columns behind these and needs no look at the rest of a line's member.
+    Reads only the columns behind these and needs no look at the rest of a line's member. Adds ``more``, columns by name.
     """
-    lines = rename_aliases(ledger).select(
+    lines = rename_aliases(ledger, *[column.alias(name) for name, column in more.items()]).select(
+        *more,
         *MEMBER,
         coerce_key(F.col("RegistroANS")).alias("RegistroANS"),
         quarter_from_name(F.col("archive")).alias("Trimestre"),

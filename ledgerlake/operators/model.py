@@ -56,6 +56,20 @@ def consolidate_periods(clean_lines: DataFrame, order: str = "ord") -> DataFrame
     )
 
 
+def partial_facts(clean_lines: DataFrame, by: list[str]) -> DataFrame:
+    """What the lines of each group ``by`` add to each fact: their sums, and their first tax id and name with its place."""
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("ord", F.col(c).alias("value")))).alias(c)
+    sums = [F.sum(c).cast(MONEY).alias(c) for c in ("ValorDespesas", "VL_SALDO_INICIAL")]
+    return clean_lines.groupBy(*by, *FACT_KEY).agg(first("CNPJ"), first("RazaoSocial"), *sums)
+
+
+def merge_partial_facts(partial: DataFrame) -> DataFrame:
+    """The facts that all groups of lines make together; equal to ``consolidate_periods`` of the lines."""
+    first = [F.min(c)["value"].alias(c) for c in ("CNPJ", "RazaoSocial")]
+    sums = [F.sum(c).cast(MONEY).alias(c) for c in ("ValorDespesas", "VL_SALDO_INICIAL")]
+    return partial.groupBy(*FACT_KEY).agg(*first, *sums).select(*FACT_COLUMNS)
+
+
 def period_expenses(balance_lines: DataFrame) -> DataFrame:
     """The facts without tax id, name and opening balance: one row per (RegistroANS, Trimestre, Ano)."""
     return balance_lines.groupBy(*FACT_KEY).agg(F.sum("ValorDespesas").cast(MONEY).alias("ValorDespesas"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import coerce_key, coerce_key_sql, parse_date, parse_date_sql
 from ledgerlake.operators.model import REGISTRY_COLUMNS
+from ledgerlake.operators.ranking import ranked
 
 RAW_COLUMNS = [
     "REGISTRO_OPERADORA",
@@ -65,6 +66,37 @@ def superseded_registrations(raw: DataFrame) -> DataFrame:
     )
 
 
+def registry_history(raw: DataFrame) -> DataFrame:
+    """Every registration key of each tax id in date order, with the days from and until which it was current.
+
+    A key counts from its latest valid registration date. Undated keys come first; of keys with equal dates, or without,
+    the one whose lowest line stands further down comes first. So the last key is the one that ``clean_registry`` keeps.
+    A key is current until the next one begins, that day excluded.
+    """
+    date = parse_date(F.col("DATA_REGISTRO_ANS"))
+    latest = F.min(F.struct(date.isNull().alias("undated"), (-F.unix_date(date)).alias("neg_day"), "line_no"))
+    keys = raw.groupBy("CNPJ", "REGISTRO_OPERADORA").agg(latest.alias("latest")).select(
+        "CNPJ",
+        "REGISTRO_OPERADORA",
+        F.date_from_unix_date(-F.col("latest.neg_day")).alias("current_from"),
+        (-F.col("latest.line_no")).alias("further_down"),
+    )
+    # The tax id NULL can have very many keys, so neither the order nor the next date comes from a window over a tax id.
+    placed = ranked(keys, "CNPJ", ["current_from", "further_down"])
+    following = placed.filter("rank > 0").select(
+        F.col("CNPJ").alias("next_tax_id"), (F.col("rank") - 1).alias("next_rank"), F.col("current_from").alias("current_until")
+    )
+    same = F.col("CNPJ").eqNullSafe(F.col("next_tax_id")) & (F.col("rank") == F.col("next_rank"))
+    return placed.join(following, same, "left").select(
+        "CNPJ",
+        "REGISTRO_OPERADORA",
+        (F.col("rank") + 1).cast("int").alias("position"),
+        "current_from",
+        "current_until",
+        (F.col("rank") == F.col("group_rows") - 1).alias("is_current"),
+    )
+
+
 def registry_date_audit(raw: DataFrame) -> DataFrame:
     """Registry rows whose registration date is missing ('missing') or not a real date ('invalid')."""
     text = F.col("DATA_REGISTRO_ANS")
@@ -124,6 +156,23 @@ FROM ranked d JOIN ranked k ON d.CNPJ IS NOT DISTINCT FROM k.CNPJ AND k.rn = 1
 WHERE d.rn > 1
 """
 
+REGISTRY_HISTORY_SQL = f"""
+WITH dated AS (
+  SELECT CNPJ, REGISTRO_OPERADORA, line_no, {parse_date_sql("DATA_REGISTRO_ANS")} AS d FROM operator_registry
+),
+keys AS (
+  SELECT CNPJ, REGISTRO_OPERADORA, max(d) AS current_from, min(line_no) AS any_line FROM dated GROUP BY ALL
+),
+placed AS (
+  SELECT k.*, coalesce((SELECT min(x.line_no) FROM dated x WHERE x.CNPJ IS NOT DISTINCT FROM k.CNPJ
+    AND x.REGISTRO_OPERADORA IS NOT DISTINCT FROM k.REGISTRO_OPERADORA AND x.d = k.current_from), any_line) AS line
+  FROM keys k
+)
+SELECT CNPJ, REGISTRO_OPERADORA, CAST(row_number() OVER w AS INTEGER) AS position, current_from,
+       lead(current_from) OVER w AS current_until, row_number() OVER w = count(*) OVER (PARTITION BY CNPJ) AS is_current
+FROM placed WINDOW w AS (PARTITION BY CNPJ ORDER BY current_from NULLS FIRST, line DESC)
+"""
+
 REGISTRY_DATE_AUDIT_SQL = f"""
 SELECT line_no, REGISTRO_OPERADORA, DATA_REGISTRO_ANS,
        CASE WHEN DATA_REGISTRO_ANS IS NULL OR DATA_REGISTRO_ANS = '' THEN 'missing' ELSE 'invalid' END AS problem

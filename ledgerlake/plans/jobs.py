@@ -141,6 +141,16 @@ def superseded_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.superseded_registrations(read_table(spark, data_dir, REGISTRY))
 
 
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registration key of each tax id, with the days from and until which it was current."""
+    return registry.registry_history(read_table(spark, data_dir, REGISTRY))
+
+
+def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each fact comes from ledger lines that repeat an earlier one."""
+    return quality.repeated_line_impact(read_table(spark, data_dir, LEDGER))
+
+
 def registry_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_date_audit(read_table(spark, data_dir, REGISTRY))
 

@@ -54,3 +54,12 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one run of a job that keeps per-run state."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later applications go on with: stored tables and the progress of streams.
+
+    It stands beside the application's own checkpoint folder, which Spark names anew for every application.
+    """
+    own = work_root(spark)
+    return f"{own.rsplit('/', 1)[0] if spark.sparkContext.getCheckpointDir() else own}/ledgerlake"

@@ -1,20 +1,20 @@
 """Continuous ingest of ledger lines and downloaded archives into the period-partitioned facts table.
 
-Both streams run ``foreachBatch``. Each micro-batch
-
-1. lands its rows under the run folder, partitioned by period and micro-batch id. A micro-batch that is
-   replayed after a restart carries the same id and the same rows, and overwrites only its own partitions, so
-   no line is counted twice and none is lost;
-2. recomputes the facts of the periods the batch touched, from everything landed for those periods, and
-   replaces exactly those partitions of the facts table (dynamic partition overwrite).
-
-Ledger lines are landed raw; at step 2 only the members the batch touches are cleaned again, from all their
-landed lines, because the name repair looks at a whole ledger member and a member's lines may arrive in
-several batches. Archives are cleaned when they arrive: an archive is whole in one batch and its cleaning
-looks only inside it.
-
-The periods of one micro-batch are quarters named in archive names -- a handful -- so they are gathered on
-the driver and pushed into the Parquet scans as partition filters.
+Both streams run ``foreachBatch`` and keep *partial facts*: what each ledger member, or each micro-batch of archives,
+adds to the facts. A micro-batch
+
+1. lands its ledger lines under the run folder, partitioned by member and micro-batch id. A micro-batch that is replayed
+   after a restart carries the same id and the same rows, and overwrites only its own partitions, so no line is counted
+   twice and none is lost;
+2. replaces the partial facts of the members it touched as a whole, from all their landed lines, because the name repair
+   looks at a whole member and a member's lines may arrive in several batches. Archives are whole in one batch, so their
+   partial facts belong to the batch;
+3. merges the partial facts of the periods it touched into the facts table and replaces exactly those partitions
+   (dynamic partition overwrite).
+
+So a batch reads and cleans the lines of its own members only, however many its periods have. The members and periods
+of one micro-batch are files and quarters that it brought, so their names are gathered on the driver and pushed into the
+Parquet scans as partition filters.
 """
 
 from __future__ import annotations
@@ -31,133 +31,69 @@ from ledgerlake.functions.periods import quarter_from_name, year_from_name
 from ledgerlake.operators import cleaning, model
 from ledgerlake.plans.store import FACTS_PARTITIONS
 
-# Partition columns of landed rows: the period of the archive name and the micro-batch id.
-YEAR, QUARTER, BATCH = "p_year", "p_quarter", "p_batch"
-
-
-def _land(rows: DataFrame, path: str, batch_id: int) -> None:
-    (
-        rows.withColumn(BATCH, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(YEAR, QUARTER, BATCH)
-        .parquet(path)
-    )
+# Partition columns of landed rows: the period of the archive name, the ledger member and the micro-batch id.
+YEAR, QUARTER, MEMBER, BATCH = "p_year", "p_quarter", "p_member", "p_batch"
 
 
-def _landed(spark: SparkSession, path: str, schema, periods: list[tuple[str, str]]) -> DataFrame:
-    """Landed rows of the given periods; the period filter prunes partitions."""
-    full = StructType(list(schema.fields)).add(YEAR, "string").add(QUARTER, "string").add(BATCH, "long")
-    landed = spark.read.schema(full).parquet(path)
-    cond = F.lit(False)
-    for year, quarter in periods:
-        cond = cond | ((F.col(YEAR) == year) & (F.col(QUARTER) == quarter))
-    return landed.filter(cond)
-
-
-def _replace_periods(facts: DataFrame, facts_path: str) -> None:
-    (
-        facts.select(*model.FACT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FACTS_PARTITIONS)
-        .parquet(facts_path)
-    )
+def _replace(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Writes ``rows`` in place of the partitions that they fall into."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
-def _periods(df: DataFrame) -> list[tuple[str, str]]:
-    return [(r[YEAR], r[QUARTER]) for r in df.select(YEAR, QUARTER).distinct().collect()]
+def _read(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
+    full = StructType(list(schema.fields))
+    for name in partition_by:
+        full = full.add(name, "string")
+    return spark.read.schema(full).parquet(path)
 
 
-def _with_period(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn(YEAR, year_from_name(F.col(name))).withColumn(QUARTER, quarter_from_name(F.col(name)))
+def _merge_periods(spark: SparkSession, root: str, schema: StructType, owner: str, periods: list[tuple[str, str]]) -> None:
+    """Sums the partial facts of the given periods into the facts table."""
+    partial = _read(spark, f"{root}/partial_facts", schema, [YEAR, QUARTER, owner])
+    named = F.lit(False)
+    for year, quarter in periods:
+        named = named | ((F.col(YEAR) == year) & (F.col(QUARTER) == quarter))
+    _replace(model.merge_partial_facts(partial.filter(named)), f"{root}/facts", FACTS_PARTITIONS)
 
 
 def ledger_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the ledger stream, keeping ``<root>/facts`` up to date.
-
-    Only the ledger members that the batch touches are cleaned again (from all their landed lines, since the
-    name repair looks at a whole member). In a store of cleaned lines partitioned by period, their lines replace
-    the earlier ones while the other members' lines of those periods are kept; the facts of the touched periods
-    are then summed again from the merged lines.
-    """
-    raw_path, clean_path, facts_path = f"{root}/landed_lines", f"{root}/clean_lines", f"{root}/facts"
+    """The ``foreachBatch`` function of the ledger stream, keeping ``<root>/facts`` up to date."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = _with_period(batch, "archive")
-        _land(staged, raw_path, batch_id)
-        periods = _periods(staged)
-        if not periods:
+        member = F.md5(F.concat_ws("/", F.length("archive"), "archive", "member").cast("binary"))
+        staged = batch.withColumn(MEMBER, member)
+        _replace(staged.withColumn(BATCH, F.lit(batch_id)), f"{root}/landed_lines", [MEMBER, BATCH])
+        periods = [year_from_name(F.col("archive")), quarter_from_name(F.col("archive"))]
+        touched = staged.select(MEMBER, periods[0].alias(YEAR), periods[1].alias(QUARTER)).distinct().collect()
+        if not touched:
             return
-        touched = staged.select("archive", "member").distinct()
-        lines = (
-            _landed(spark, raw_path, batch.schema, periods)
-            .drop(YEAR, QUARTER, BATCH)
-            .join(touched, ["archive", "member"], "left_semi")
-        )
+        landed = _read(spark, f"{root}/landed_lines", batch.schema, [MEMBER, BATCH])
+        lines = landed.filter(F.col(MEMBER).isin([row[MEMBER] for row in touched])).select(*batch.columns)
         clean = cleaning.clean_canonical_lines(cleaning.ledger_canonical_lines(lines))
-        fresh = clean.withColumn(YEAR, F.col("Ano")).withColumn(QUARTER, F.col("Trimestre"))
-        earlier = _periods_of(spark, clean_path, clean.schema, periods).join(
-            touched, ["archive", "member"], "left_anti"
-        )
-        merged = earlier.unionByName(fresh)
-        # The write below replaces the files the earlier lines are read from, so the lineage is cut first.
-        merged = merged.checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(YEAR, QUARTER)
-            .parquet(clean_path)
-        )
-        _replace_periods(model.consolidate_periods(merged), facts_path)
+        partial = model.partial_facts(clean, ["archive", "member"])
+        own = partial.withColumns({YEAR: F.col("Ano"), QUARTER: F.col("Trimestre"), MEMBER: member})
+        _replace(own, f"{root}/partial_facts", [YEAR, QUARTER, MEMBER])
+        _merge_periods(spark, root, partial.schema, MEMBER, sorted({(row[YEAR], row[QUARTER]) for row in touched}))
 
     return apply
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def _periods_of(spark: SparkSession, path: str, schema, periods: list[tuple[str, str]]) -> DataFrame:
-    """Stored cleaned lines of the given periods (partition columns YEAR and QUARTER)."""
-    full = StructType(list(schema.fields)).add(YEAR, "string").add(QUARTER, "string")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full)
-    cond = F.lit(False)
-    for year, quarter in periods:
-        cond = cond | ((F.col(YEAR) == year) & (F.col(QUARTER) == quarter))
-    return spark.read.schema(full).parquet(path).filter(cond)
-
-
 def archive_batch_writer(root: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the archive stream, keeping ``<root>/facts`` and the quarantine."""
     from ledgerlake.plans.archive_jobs import ArchiveIngest
 
-    clean_path, facts_path, quarantine_path = f"{root}/clean_lines", f"{root}/facts", f"{root}/quarantine"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ingest = ArchiveIngest(batch)  # unpacks the batch's archives once (checkpointed lines)
-        quarantine = ingest.quarantine.withColumn(BATCH, F.lit(batch_id))
-        (
-            quarantine.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(quarantine_path)
-        )
-        clean = cleaning.clean_canonical_lines(ingest.canonical_lines)
-        staged = clean.withColumn(YEAR, F.col("Ano")).withColumn(QUARTER, F.col("Trimestre"))
-        _land(staged, clean_path, batch_id)
-        periods = _periods(staged)
-        if not periods:
-            return
-        landed = _landed(spark, clean_path, clean.schema, periods).drop(YEAR, QUARTER, BATCH)
-        _replace_periods(model.consolidate_periods(landed), facts_path)
+        _replace(ingest.quarantine.withColumn(BATCH, F.lit(batch_id)), f"{root}/quarantine", [BATCH])
+        partial = model.partial_facts(cleaning.clean_canonical_lines(ingest.canonical_lines), []).checkpoint()
+        own = partial.withColumns({YEAR: F.col("Ano"), QUARTER: F.col("Trimestre"), BATCH: F.lit(batch_id)})
+        _replace(own, f"{root}/partial_facts", [YEAR, QUARTER, BATCH])
+        touched = partial.select("Ano", "Trimestre").distinct().collect()
+        if touched:
+            _merge_periods(spark, root, partial.schema, BATCH, [tuple(row) for row in touched])
 
     return apply
 
@@ -171,10 +107,17 @@ def start_stream(
     return stream.start()
 
 
+def _landed_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # no micro-batch has brought a row yet
+        return spark.createDataFrame([], schema)
+
+
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(model.FACTS_SCHEMA).parquet(f"{root}/facts").select(*model.FACT_COLUMNS)
+    return _landed_or_empty(spark, f"{root}/facts", model.FACTS_SCHEMA).select(*model.FACT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     schema = f"archive_id long, file_name string, member string, reason string, {BATCH} long"
-    return spark.read.schema(schema).parquet(f"{root}/quarantine").drop(BATCH)
+    return _landed_or_empty(spark, f"{root}/quarantine", schema).drop(BATCH)

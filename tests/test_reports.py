@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 
 from compare import assert_same_rows
+from ledgerlake.operators import quality
 from ledgerlake.plans import archive_jobs, jobs
 from ledgerlake.plans.archive_jobs import ArchiveIngest
 from ledgerlake.plans.model import Model
@@ -35,3 +36,20 @@ def test_latest_quarters_read_the_chosen_archives(spark, sf01):
     ids = [r.archive_id for r in archives.select("archive_id", "url").collect() if r.url in chosen]
     expected = ArchiveIngest(archives.filter(archives.archive_id.isin(ids))).facts.collect()
     assert_same_rows(archive_jobs.ingest_latest_quarters(spark, sf01).collect(), expected)
+
+
+def test_repeats_far_apart_count_and_null_equals_null(spark):
+    columns = [
+        "archive", "member", "DT_REGISTRO", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL", "VALOR",
+        "CNPJ_OPERADORA", "RAZAO_SOCIAL", "NM_RAZAO_SOCIAL",
+    ]
+    line = ("1T2025.zip", "a.csv", None, "7", "41", "x", "1,00", "2,50", None, None, None, None)
+    # Made-up lines: one line three times, far apart; two that differ only in which column is NULL; a repeated zero line.
+    other = (*line[:8], None, "9", None, None)
+    moved = (*line[:8], None, None, "9", None)
+    zero = (*line[:6], "0", "0", None, None, None, None)
+    lines = [line, *[(*line[:5], f"filler {i}", *line[6:]) for i in range(50)], line, other, moved, zero, zero, line]
+    schema = "line_id long, line_no long, " + ", ".join(f"{c} string" for c in columns)
+    ledger = spark.createDataFrame([(i, i, *x) for i, x in enumerate(lines)], schema)
+    row = quality.repeated_line_impact(ledger).collect()
+    assert [tuple(r) for r in row] == [(7, "1T", "2025", 2, Decimal("5.00"), Decimal("137.50"))]
