@@ -91,7 +91,7 @@ def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _search(windows: Windows | SimpleNamespace, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, slop: int) -> Iterator[tuple]:
-    """(item, first place, words, is exact) of each match in one segment."""
+    """(item, first place, words, is exact, place of the rarest word) of each match in one segment."""
     if not len(terms) or not len(windows.rows):
         return
     ends = np.cumsum(counts)
@@ -101,19 +101,19 @@ def _search(windows: Windows | SimpleNamespace, terms: np.ndarray, counts: np.nd
     frequency = np.where(used, held[windows.rows], np.iinfo(np.int64).max)
     for w in np.flatnonzero(frequency.min(axis=1) > 0):
         n = int(used[w].sum())
-        start, exact = None, None
+        start, exact, anchor = None, None, None
         for i in np.argsort(frequency[w, :n], kind="stable"):
             term = at[windows.rows[w, i]]
             own = places[ends[term] - counts[term] : ends[term]]
             if start is None:
-                start, exact = own.astype(np.int64) - i, np.ones(len(own), bool)
+                start, exact, anchor = own.astype(np.int64) - i, np.ones(len(own), bool), own
                 continue
             far = _nearest(own, start + i)
-            start, exact = start[far <= slop], (exact & (far == 0))[far <= slop]
+            start, exact, anchor = start[far <= slop], (exact & (far == 0))[far <= slop], anchor[far <= slop]
             if not len(start):
                 break
-        for first, whole in zip(start.tolist(), exact.tolist(), strict=True):
-            yield int(windows.items[w]), first, n, whole
+        for first, whole, place in zip(start.tolist(), exact.tolist(), anchor.tolist(), strict=True):
+            yield int(windows.items[w]), first, n, whole, place
 
 
 def search(index: DataFrame, windows: Windows, slop: int = 2) -> DataFrame:
@@ -131,8 +131,9 @@ def search(index: DataFrame, windows: Windows, slop: int = 2) -> DataFrame:
                 places = np.frombuffer(seg["positions"], "<i4")
                 first = np.cumsum(n_words + GAP) - n_words - GAP
                 hits, exact, near = {}, {}, {}
-                for item, at, n, whole in _search(windows, terms, counts, places, slop):
-                    doc = int(np.searchsorted(first, max(at, 0), "right")) - 1
+                for item, at, n, whole, place in _search(windows, terms, counts, places, slop):
+                    # A match with missing words can begin before its document does, but its rarest word stands in it.
+                    doc = int(np.searchsorted(first, place, "right")) - 1
                     (exact if whole else near).setdefault(doc, set()).add(windows.ids[item])
                     if whole:
                         hits.setdefault(doc, set()).update(range(at - int(first[doc]), at - int(first[doc]) + n))

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import ranked, small, stored
+from ledgerlake.llm.tables import sampled, small, stored
 from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.ranking import ranked
 from ledgerlake.session import run_folder
 
 SIMILAR = 0.9
@@ -161,8 +162,7 @@ def link_vectors(distinct: DataFrame, similar: float, folder: str) -> tuple[Data
     size = max(size or 1, AXES)
     kind = distinct.schema["vector"].dataType.elementType.simpleString()
     dtype = {"float": "<f4"}.get(kind, "<f8")
-    taken = (F.xxhash64("key", F.lit("axes")) / F.lit(2.0**64) + 0.5) < AXIS_SAMPLE / max(total, 1)
-    sample = distinct.filter(taken).select("vector").toArrow()["vector"].combine_chunks()
+    sample = distinct.filter(sampled(AXIS_SAMPLE / max(total, 1), "key")).select("vector").toArrow()["vector"].combine_chunks()
     axes = principal_axes(unit_vectors(sample, size)) if len(sample) > 1 else np.eye(size)
     shared = distinct.sparkSession.sparkContext.broadcast(axes)
 
@@ -214,7 +214,7 @@ def link_vectors(distinct: DataFrame, similar: float, folder: str) -> tuple[Data
                 yield pa.RecordBatch.from_arrays([pa.array(first), second, pa.array(n)], ["a", "b", "n"])
 
     cells = distinct.select("key", "n_rows", "vector").mapInArrow(place, f"key {distinct.schema['key'].dataType.simpleString()}, n_rows long, vector array<{kind}>, cell binary")
-    sequence = ranked(cells.withColumn("all", F.lit(0)), "all", ["cell", "key"], folder, "sequence")
+    sequence = ranked(cells.withColumn("all", F.lit(0)), "all", ["cell", "key"])
     listed = sequence.groupBy(F.floor(F.col("rank") / BLOCK).alias("block")).agg(F.collect_list(F.struct("rank", "n_rows", "vector")).alias("rows"))
     blocks = stored(listed.mapInArrow(pack, "block long, n_rows binary, vectors binary, low array<double>, high array<double>"), folder, "blocks")
     pairs = meeting_blocks(blocks.select("block", "low", "high"), -(-total // BLOCK), reach, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontaminate, embedding_join, language, lexical_search, line_dedup, packing, quality_rules, simhash, token_shards, toxicity, warc
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import read_table
 
@@ -46,9 +47,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     training sample."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 3) == 1
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    weights = toxicity.train(toxicity.sample_texts(labelled))
+    weights = toxicity.train(toxicity.sample_texts(docs, read_table(spark, data_dir, "labels").filter(~held_out)))
     scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), weights)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -71,12 +70,26 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements and failed rules of every document, stored, so that policies and ablations never measure a text
+    again."""
+    return stored(quality_rules.ledger(read_table(spark, data_dir, "documents")), run_folder(spark, "quality"), "ledger")
+
+
 def judge_quality(spark: SparkSession, data_dir: str, policy: str = "2024-2") -> DataFrame:
-    """The quality ledger of every document with the verdict of a policy: doc_id, measurements, failed (rule bits),
-    base_failed, kept."""
-    rows = quality_rules.ledger(read_table(spark, data_dir, "documents"))
+    """The verdict of a policy on every document, and what it rests on: doc_id, counts, base_failed, kept, n_lines and
+    failed (rule bits)."""
+    rows = quality_ledger(spark, data_dir)
     base = quality_rules.fails("base")
-    return rows.select("*", base.alias("base_failed"), (~base & ~quality_rules.fails(policy)).alias("kept"))
+    found = rows.withColumns({"base_failed": base, "kept": ~base & ~quality_rules.fails(policy)})
+    last = ["base_failed", "kept", "n_lines", "failed"]
+    return found.select(*[c for c in found.columns if c not in last], *last)
+
+
+def ablate_quality(spark: SparkSession, data_dir: str, policy: str = "2024-2") -> DataFrame:
+    """What each rule of a policy removes from the documents, alone or with others: policy, rule, failed_by_rule,
+    only_by_rule."""
+    return quality_rules.ablations(quality_ledger(spark, data_dir), policy)
 
 
 def materialise_training_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ back from the counts: it allows for the spread between texts and for the wider s
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import free_name, quoted, sampled
+
 ORDER = 5
 TEXTS_PER_LANGUAGE = 400
 MAX_SAMPLE_CHARS = 20_000
 UNKNOWN = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_LETTER = re.compile(r"[^\W\d_]")
 _CHARS_AT_ONCE = 1 << 20
 
 
@@ -135,12 +135,16 @@ def entropies(model: Model, texts: list[str | None], table: np.ndarray) -> tuple
     sums, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
     held, size = [], 0
 
+    # As in training, boundaries part the texts, so that a text's score does not depend on the one before it.
+    gap = np.full(len(model.hashes), 32, np.uint64)
+
     def score() -> None:
-        grams = _grams(np.concatenate([c for _, c in held]), len(model.hashes))
-        ends = np.cumsum([len(c) for _, c in held])
+        grams = _grams(np.concatenate([x for _, c in held for x in (gap, c)]), len(model.hashes))
+        ends = np.cumsum([len(gap) + len(c) for _, c in held])
         logs = _logs(model, grams, np.arange(ends[-1]), len(model.hashes) - 1)
-        total = np.cumsum(logs, axis=0, dtype=np.float64)[ends - 1]
-        for (i, c), own in zip(held, np.diff(total, axis=0, prepend=0), strict=True):
+        total = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs, axis=0, dtype=np.float64)])
+        begins = ends - [len(c) for _, c in held]
+        for (i, c), own in zip(held, total[ends] - total[begins], strict=True):
             sums[i] -= own
             sizes[i] += len(c)
 
@@ -157,14 +161,15 @@ def entropies(model: Model, texts: list[str | None], table: np.ndarray) -> tuple
 
 
 def train(samples: list[tuple[str, str]], order: int = ORDER) -> Model:
-    """Fits the models to (language, text) pairs; every fifth text of a language calibrates the rejection."""
+    """Fits the models to (language, text) pairs; every fifth text of a language calibrates the rejection. Without pairs
+    the model knows no language."""
     table, texts, held = letter_table(), {}, {}
     for language, text in samples:
         own = texts.setdefault(language, [])
         spare = held.setdefault(language, [])
         (spare if len(own) >= 4 * (len(spare) + 1) else own).append(text)
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], [], [], [], 0.0, *[np.zeros(0)] * 3)
     model = _count({k: [characters(t, table) for t in v] for k, v in texts.items()}, order)
     mean, spread, noise = np.full(len(texts), 4.0), np.full(len(texts), 0.3), np.full(len(texts), 4.0)
     for k, language in enumerate(model.languages):
@@ -186,7 +191,8 @@ def sample_texts(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE, max_chars
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, texts / n)).otherwise(share)
-    chosen = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    # Rows without an id are told apart by their text.
+    chosen = usable.filter(sampled(share, "doc_id", "text"))
     return sorted((r["lang"], r["text"]) for r in chosen.select("lang", "text").collect())
 
 
@@ -196,7 +202,8 @@ def identify(docs: DataFrame, model: Model, text: Column | str = "text", strictn
     ``lang_pred`` is a learned language, or 'und' where the text is NULL or has no letter. ``score`` (0 to 1) is the
     language's share of the probability given the text's characters, at most 50 of them counted in full.
     ``rejected`` marks 'und' and texts whose cross-entropy lies more than ``strictness`` calibrated deviations above
-    what the language's own texts have. Every row keeps all its columns; columns of those three names are replaced.
+    what the language's own texts have. A model without languages rejects every text. Every row keeps all its columns;
+    columns of those three names are replaced. Repeated rows get equal results; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -204,12 +211,16 @@ def identify(docs: DataFrame, model: Model, text: Column | str = "text", strictn
         model, table = Model(*shared.value), letter_table()
         for column in batches:
             texts = column.to_pylist()
+            if not model.languages:
+                same = [pa.array([x] * len(texts), t) for x, t in ((UNKNOWN, pa.string()), (0.0, pa.float64()), (True, pa.bool_()))]
+                yield pa.StructArray.from_arrays(same, ["lang_pred", "score", "rejected"])
+                continue
             bits, sizes = entropies(model, texts, table)
             best = bits.argmin(axis=1)
             rows = np.arange(len(best))
             ratio = np.exp2((bits[rows, best][:, None] - bits) * np.minimum(sizes, 50)[:, None])
             limit = model.mean[best] + strictness * np.hypot(model.spread[best], model.noise[best] / np.sqrt(np.maximum(sizes, 1)))
-            known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+            known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
             lang = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
             yield pa.StructArray.from_arrays(
                 [
@@ -223,4 +234,5 @@ def identify(docs: DataFrame, model: Model, text: Column | str = "text", strictn
     predict = F.arrow_udf(run, "lang_pred string, score double, rejected boolean")
     column = F.col(text) if isinstance(text, str) else text
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
-    return docs.select(*kept, predict(column).alias("language_found")).select(*kept, "language_found.*")
+    kept, found = [quoted(c) for c in kept], free_name(docs, "language_found")
+    return docs.select(*kept, predict(column).alias(found)).select(*kept, f"{found}.*")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import small, stored
+from ledgerlake.llm.tables import BROADCAST_ROWS, free_name, quoted, small, stored
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import run_folder
 
@@ -30,9 +30,17 @@ COUNTED = "etaoinsrhldcumfpgwybvk"
 
 
 def corpus_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line, line_hash) of every line of at least ``min_chars`` characters."""
+    """(doc_id, line_no, line, line_hash) of every line that holds a letter or digit and has at least ``min_chars``
+    characters."""
     lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.length("line") >= min_chars).withColumn("line_hash", F.xxhash64("line"))
+    return lines.filter((F.length("line") >= min_chars) & F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
+
+
+def line_places(docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, place, line_hash) of every line with a letter or digit, stored. The place is the line's number, then a
+    check of its text, so that rows that share an id do not lose each other's lines."""
+    place = F.shiftleft(F.col("line_no").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))
+    return stored(corpus_lines(docs, 1).select("doc_id", place.alias("place"), "line_hash"), folder, "places")
 
 
 def segment_keys(edits: int) -> Column:
@@ -89,16 +97,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(F.abs(longer) <= edits, F.getbit(end, longer + edits + edits * width) == 1).otherwise(False)
 
 
-def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b): hashes of different lines that are at most ``edits`` edits apart, each pair once."""
+def similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, places: DataFrame | None = None) -> DataFrame:
+    """(a, b): hashes of different lines that are at most ``edits`` edits apart, each pair once. ``places`` has the
+    ``line_places`` of ``docs``, if they are known already."""
     folder = run_folder(docs.sparkSession, "similar-lines")
+    places = places or line_places(docs, folder)
     lines = corpus_lines(docs, min_chars)
     listed = lines.select("line_hash", F.inline(segment_keys(edits)))
     met = listed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("own").alias("own"))
     keys = small(stored(met.filter("a <> b and own").select("key"), folder, "keys"))
     members = stored(listed.join(keys, "key").distinct(), folder, "members")
     hashes = small(stored(members.select("line_hash").distinct(), folder, "hashes"))
-    texts = lines.join(hashes, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
+    # One document for each of these lines is read again.
+    holders = places.join(hashes, "line_hash").groupBy("line_hash").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    held = corpus_lines(docs.select("doc_id", "text").join(small(stored(holders, folder, "holders")), "doc_id", "left_semi"), min_chars)
+    texts = held.join(hashes, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
     counts = F.array(*[F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED])
     texts = stored(texts.withColumn("counts", counts), folder, "texts")
     known = members.join(texts.select("line_hash", "counts"), "line_hash")
@@ -117,36 +130,39 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     removed (``lines_removed``).
 
     Lines form classes: equal lines, and lines of at least ``min_chars`` characters connected by steps of at most
-    ``edits`` edits. The occurrence with the smallest doc_id, then the smallest line number, stays. Shorter lines
-    without a letter or digit, such as blank ones, stay everywhere. A NULL text stays NULL, and a text whose lines all go becomes empty. Rows without doc_id are not
-    compared and stay as they are; rows that share a doc_id and a line at the same place keep or lose it together.
-    All other columns are kept, but for an earlier ``lines_removed``. An empty table gives an empty result.
+    ``edits`` edits. The occurrence with the smallest doc_id, then the smallest line number, stays. Lines without a letter
+    or digit, such as blank ones and rules, stay everywhere. A NULL text stays NULL, and a text whose lines all go becomes
+    empty. Rows without doc_id are not compared and stay as they are; rows that share a doc_id and a line at the same
+    place keep or lose it together. All other columns are kept, but for an earlier ``lines_removed``. An empty table gives
+    an empty result.
     """
     folder = run_folder(docs.sparkSession, "line-classes")
-    groups = connected_components(similar_lines(docs, edits, min_chars), "a", "b")
+    places = line_places(docs, folder)
+    groups = connected_components(similar_lines(docs, edits, min_chars, places), "a", "b")
     groups = small(stored(groups.withColumnsRenamed({"node": "line_hash", "component": "group"}), folder, "groups"))
-    # The line's number, then a check of its text, so that rows sharing an id do not lose each other's lines.
-    place = (F.shiftleft(F.col("line_no").cast("long"), 32) + F.crc32(F.col("line").cast("binary"))).alias("place")
-    lines = corpus_lines(docs, 1).filter((F.length("line") >= min_chars) | F.col("line").rlike(WORD))
-    lines = lines.select("doc_id", place, "line_hash").join(groups, "line_hash", "left")
-    lines = lines.select("doc_id", "place", F.coalesce("group", "line_hash").alias("line_class"))
+    lines = places.join(groups, "line_hash", "left").select("doc_id", "place", F.coalesce("group", "line_hash").alias("line_class"))
     first = lines.groupBy("line_class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = small(stored(first.filter("n > 1").select("line_class", "first.*"), folder, "repeated"))
     repeated = repeated.withColumnsRenamed({"doc_id": "first_doc", "place": "first_place"})
     gone = lines.join(repeated, "line_class").filter("doc_id <> first_doc or place <> first_place")
-    removed = gone.groupBy("doc_id").agg(F.collect_set("place").alias("removed_places"))
+    places_gone, own_id = free_name(docs, "removed_places"), free_name(docs, "removed_from")
+    removed = gone.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_set("place").alias(places_gone))
+    removed = stored(removed, folder, "removed")
+    # The texts need not be shuffled as long as every task can hold the places that lose their lines.
+    if removed.agg(F.coalesce(F.sum(F.size(places_gone)), F.lit(0))).first()[0] <= BROADCAST_ROWS:
+        removed = F.broadcast(removed)
 
     def without_removed(text_lines: Column) -> Column:
         places = F.transform(text_lines, lambda x, i: F.shiftleft(i.cast("long"), 32) + F.crc32(x.cast("binary")))
-        kept = F.array_except(places, "removed_places")
+        kept = F.array_except(places, places_gone)
         text = F.array_join(F.transform(kept, lambda p: F.get(text_lines, F.shiftright(p, 32).cast("int"))), "\n")
         return F.struct(text.alias("text"), (F.size(text_lines) - F.size(kept)).cast("long").alias("n"))
 
     # As above, the one-element array lets a text be split once, not once for each of its lines.
     left = F.transform(F.array(F.split("text", "\n")), without_removed)[0]
-    cut = F.when(F.col("removed_places").isNotNull() & F.col("text").isNotNull(), left)
-    others = [c for c in docs.columns if c != "lines_removed"]
-    return docs.join(removed, "doc_id", "left").select(
-        *[F.coalesce(cut["text"], "text").alias("text") if c == "text" else docs[c] for c in others],
+    cut = F.when(F.col(places_gone).isNotNull() & F.col("text").isNotNull(), left)
+    others = [c for c in docs.columns if c.lower() != "lines_removed"]
+    return docs.join(removed, F.col("doc_id") == F.col(own_id), "left").select(
+        *[F.coalesce(cut["text"], "text").alias("text") if c == "text" else F.col(quoted(c)) for c in others],
         F.coalesce(cut["n"], F.lit(0)).cast("long").alias("lines_removed"),
     )

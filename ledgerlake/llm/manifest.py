@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import ranked, stored
+from ledgerlake.llm.tables import stored
+from ledgerlake.operators.ranking import ranked
 from ledgerlake.session import run_folder
 
 LEVELS = 10
@@ -149,9 +150,9 @@ def prove(rows: DataFrame, group: str, order: str, digest: str = "leaf") -> Data
     # The prefix tells an empty name from NULL and leaves the order as it is.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
     leaves = kept.select(tree, F.col(order).alias("order"), F.col(digest).alias("digest"), F.struct(*kept.columns).alias("row"))
-    buckets, subroots = _ascend(ranked(leaves, "tree", ["order", "digest"], folder, "leaves"), f"{folder}/groups")
+    buckets, subroots = _ascend(ranked(leaves, "tree", ["order", "digest"]), f"{folder}/groups")
     last = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest", F.struct("tree").alias("row"))
-    top_buckets, root = _ascend(ranked(last, "tree", ["order"], folder, "subroots"), f"{folder}/top")
+    top_buckets, root = _ascend(ranked(last, "tree", ["order"]), f"{folder}/top")
     whole = F.col("digest")
     begin = root.select("tree", F.lit(0).cast("long").alias("rank"), F.array().cast(STEPS).alias("proof"), whole.alias("subroot"), whole.alias("root"))
     tops = _descend(top_buckets, begin).select("row.tree", F.lit(0).cast("long").alias("rank"), "proof", F.col("digest").alias("subroot"), "root")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one to three numbers that every task may hold in memory (tens of megabytes).
@@ -20,19 +20,20 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def ranked(df: DataFrame, group: str, order: list[str], folder: str, name: str) -> DataFrame:
-    """``df`` with ``rank``, the place from 0 of each row within its group, and ``group_rows``, the size of the group.
-
-    Rows are dealt by ranges of (group, order), so no group is sorted in one task: a row's place is its place within its
-    range, plus the rows of the group in earlier ranges. ``group`` has no NULL; rows that ``order`` leaves tied are
-    ranked in any order. The sorted rows are stored, as a range that is lost and dealt anew could hold other rows.
-    """
-    dealt = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    dealt = stored(dealt.withColumn("at", F.monotonically_increasing_id()), folder, name)
-    part = F.shiftright("at", 33).alias("part")
-    ranges = dealt.groupBy(group, part).agg(F.min("at").alias("begin"), F.count(F.lit(1)).alias("n"))
-    own = Window.partitionBy(group)
-    before = F.coalesce(F.sum("n").over(own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranges = ranges.select(group, "part", (before - F.col("begin")).alias("shift"), F.sum("n").over(own).alias("group_rows"))
-    placed = dealt.withColumn("part", part).join(small(stored(ranges, folder, f"{name}-ranges")), [group, "part"])
-    return placed.select(*df.columns, (F.col("at") + F.col("shift")).alias("rank"), "group_rows")
+def quoted(name: str) -> str:
+    """A column name as ``F.col`` takes it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as make it no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def sampled(share: Column | float, *key: str) -> Column:
+    """Whether a row belongs to a sample of the given share of all rows, chosen by the hash of its key: the same rows on
+    every run, spread evenly over the table, however small the share."""
+    return F.xxhash64(*key, F.lit("sample")) / F.lit(2.0**64) + 0.5 < share

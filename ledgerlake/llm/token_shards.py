@@ -27,6 +27,7 @@ from ledgerlake.llm.tokens import WordTokenizer
 from ledgerlake.session import run_folder
 
 ROUNDS = 4
+MAX_TASKS = 20_000
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -71,8 +72,10 @@ def write_shards(sequences: DataFrame, folder: str, key: int, shard_rows: int) -
     """Writes ``sequences`` (ids, all of one size) to ``folder`` in the order fixed by ``key``; returns their number.
 
     Shard k holds the slots from k * shard_rows on. A shard is written under a temporary name and then renamed, so a
-    repeated task replaces it with an equal one. An empty table writes nothing.
+    repeated task replaces it with an equal one. An empty table leaves an empty folder.
     """
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
     spark = sequences.sparkSession
     path = run_folder(spark, "sequences")
     # The row number has the split in its upper bits and counts the rows of the split in its lower 33.
@@ -143,4 +146,6 @@ def list_slots(spark: SparkSession, folder: str, stride: int, shard_rows: int) -
                 columns = {"slot": shard * shard_rows + at, "shard": np.full(len(at), shard), "position": at * stride}
                 yield pa.RecordBatch.from_pydict(columns | {"ids_crc32": pa.array(crcs, pa.int64())})
 
-    return files.repartition("path").mapInArrow(run, "slot long, shard long, position long, ids_crc32 long")
+    # With a stated number of parts, the few rows are not merged into one task that reads all shards.
+    files = files.repartition(min(max(files.count(), 1), MAX_TASKS), "path")
+    return files.mapInArrow(run, "slot long, shard long, position long, ids_crc32 long")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrow_text import WordHasher, ascii_lower, byte_set, text_buffer
+from ledgerlake.llm.tables import sampled
 
 WINDOW = 32
 STRIDE = 24
@@ -28,6 +29,7 @@ WIDTH = 12
 WORD_BUCKETS = 1 << 15
 TRIGRAM_BUCKETS = 1 << 13
 TEXTS_PER_LABEL = 3000
+MIN_TEXTS = 3
 MAX_SAMPLE_CHARS = 20_000
 _SLICE_BYTES = 1 << 20
 
@@ -83,7 +85,9 @@ def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
         "word": (WORD_BUCKETS, WIDTH), "trigram": (TRIGRAM_BUCKETS, WIDTH), "input": (WIDTH, 6 * STATE), "bias": (6 * STATE,),
         "gates": (2, STATE, 2 * STATE), "candidate": (2, STATE, STATE), "attention": (2 * STATE,), "output": (2 * STATE,), "offset": (1,),
     }
-    return {k: (rng.normal(0, 0.3 if k not in ("bias", "offset") else 0, s)).astype(np.float32) for k, s in shapes.items()}
+    # Words start without a vector and trigrams with a short one: what training never met says little.
+    spread = {"word": 0, "bias": 0, "offset": 0, "trigram": 0.05}
+    return {k: rng.normal(0, spread.get(k, 0.3), s).astype(np.float32) for k, s in shapes.items()}
 
 
 def embed(p: dict[str, np.ndarray], text: Text) -> np.ndarray:
@@ -210,6 +214,9 @@ def train(samples: list[tuple[str, int]], steps: int = 300, batch: int = 128, ra
     odds = np.where(every < 3, 0, np.log((held + 0.5) / (truth.sum() + 1)) - np.log((every - held + 0.5) / (len(truth) - truth.sum() + 1)))
     words, used = _laid_out(text, first, n)
     scores = np.where(used[:, :, 0] > 0, odds[words], -9).max(axis=0)
+    # Only words of several texts get a vector; others would let the network learn single texts by heart.
+    common = np.zeros((WORD_BUCKETS, 1), np.float32)
+    common[(text.hashes[every >= MIN_TEXTS] % WORD_BUCKETS).astype(np.int64)] = 1
     memory = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     step = 0
     while step < steps:
@@ -235,7 +242,7 @@ def train(samples: list[tuple[str, int]], steps: int = 300, batch: int = 128, ra
             d_projected = _summed(d_inputs.reshape(-1, 6 * STATE), place.ravel(), len(distinct))
             d_vectors = d_projected @ p["input"].T
             grads |= {"input": vectors.T @ d_projected, "bias": d_projected.sum(axis=0)}
-            grads["word"] = _summed(d_vectors, (part.hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS)
+            grads["word"] = _summed(d_vectors, (part.hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS) * common
             grads["trigram"] = _summed(np.repeat(d_vectors / sizes[:, None], sizes, axis=0), grams, TRIGRAM_BUCKETS)
             step += 1
             for k, g in grads.items():
@@ -246,15 +253,16 @@ def train(samples: list[tuple[str, int]], steps: int = 300, batch: int = 128, ra
     return p
 
 
-def sample_texts(labelled: DataFrame, texts: int = TEXTS_PER_LABEL, max_chars: int = MAX_SAMPLE_CHARS) -> list[tuple[str, int]]:
-    """A bounded sample of (text, label) for training: about ``texts`` texts per label, spread evenly over the rows,
-    none longer than ``max_chars``. ``labelled`` has ``doc_id``, ``text`` and ``toxic``; other labels than 0 and 1
-    are left out."""
-    usable = labelled.filter("toxic in (0, 1) and text is not null").filter(F.length("text") <= max_chars)
+def sample_texts(docs: DataFrame, labels: DataFrame, texts: int = TEXTS_PER_LABEL, max_chars: int = MAX_SAMPLE_CHARS) -> list[tuple[str, int]]:
+    """A bounded sample of (text, label) for training: about ``texts`` texts per label, spread evenly over the labels; of
+    these, texts longer than ``max_chars`` are left out. ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``; other labels than 0 and 1 are left out. The ids are drawn first, so that only their texts are moved."""
+    usable = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, texts / counts.get(1, 1))).otherwise(min(1.0, texts / counts.get(0, 1)))
-    chosen = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    return sorted((r["text"], int(r["toxic"])) for r in chosen.select("text", "toxic").collect())
+    chosen = docs.select("doc_id", "text").join(F.broadcast(usable.filter(sampled(share, "doc_id"))), "doc_id")
+    rows = chosen.filter(F.length("text") <= max_chars).select("text", "toxic").collect()
+    return sorted((r["text"], int(r["toxic"])) for r in rows)
 
 
 def score(docs: DataFrame, weights: dict[str, np.ndarray], text: Column | str = "text") -> DataFrame:

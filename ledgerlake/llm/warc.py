@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
+MAX_TASKS = 20_000
 RANGE_BYTES = 64 << 20
 _CHUNK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -172,7 +173,9 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
-    ranges = files.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", starts.alias("start"))
+    # The list is short, but there is much to read behind each row; with a stated number of parts they are not merged.
+    ranges = ranges.repartition(min(max(ranges.count(), 1), MAX_TASKS), "path", "start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
