@@ -372,3 +372,27 @@ SELECT Trimestre, Ano, total_despesas, despesas_sem_cadastro,
        AS DECIMAL(38,2)) END AS percentual_sem_cadastro
 FROM per
 """
+
+
+def expenses_by_account(lines: DataFrame) -> DataFrame:
+    """Per period and account: the operators that use it, its total and its share of the period's expenses.
+
+    ``lines`` are kept ledger lines with their ``account``. Lines are summed per operator first, so a hot operator or
+    account is combined before it is shuffled; the periods' totals come from these sums.
+    """
+    own = lines.groupBy("Trimestre", "Ano", "account", "RegistroANS").agg(F.sum("ValorDespesas").alias("total"))
+    accounts = own.groupBy("Trimestre", "Ano", "account").agg(F.count(F.lit(1)).alias("n_operators"), F.sum("total").cast("decimal(38,2)").alias("total_despesas"))
+    whole = F.sum("total_despesas").over(Window.partitionBy("Trimestre", "Ano")).cast("double")
+    return accounts.select(
+        "Trimestre", "Ano", F.col("account").alias("CD_CONTA_CONTABIL"), "n_operators", "total_despesas",
+        F.try_divide(F.col("total_despesas").cast("double"), whole).alias("share"),
+    )
+
+
+EXPENSES_BY_ACCOUNT_SQL = """
+WITH own AS (SELECT c.*, l.CD_CONTA_CONTABIL FROM clean_lines c JOIN ledger_entries l USING (line_id))
+SELECT Trimestre, Ano, CD_CONTA_CONTABIL, count(DISTINCT RegistroANS) AS n_operators,
+       CAST(sum(ValorDespesas) AS DECIMAL(38, 2)) AS total_despesas,
+       CAST(sum(ValorDespesas) AS DOUBLE) / nullif(CAST(sum(sum(ValorDespesas)) OVER (PARTITION BY Trimestre, Ano) AS DOUBLE), 0) AS share
+FROM own GROUP BY Trimestre, Ano, CD_CONTA_CONTABIL
+"""

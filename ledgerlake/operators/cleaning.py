@@ -37,7 +37,7 @@ from ledgerlake.functions.taxid import (
     valid_tax_id_sql,
 )
 from ledgerlake.functions.text import MISSING_NAME, fill_blank_name
-from ledgerlake.session import work_root
+from ledgerlake.session import work_root, written
 
 MEMBER = ["archive", "member"]
 
@@ -82,7 +82,8 @@ def ledger_canonical_lines(ledger: DataFrame) -> DataFrame:
         F.max(F.col("CNPJ").isNotNull()).alias("carries_tax_id"),
         F.max(F.col("RazaoSocial").isNotNull()).alias("carries_name"),
     )
-    return renamed.withColumn("ord", F.col("line_id")).join(flags, MEMBER)
+    # One row for each member: written first, so that its size shows and the lines need not be shuffled by member.
+    return renamed.withColumn("ord", F.col("line_id")).join(written(flags, "member-flags"), MEMBER)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

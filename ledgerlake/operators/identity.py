@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import coerce_key
+from ledgerlake.functions.parsing import MONEY, coerce_key
 from ledgerlake.functions.taxid import ZERO_TAX_ID, clean_tax_id, is_valid_tax_id
 from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.model import FACT_KEY
 
 
 def linking_tax_id(cleaned: F.Column) -> F.Column:
@@ -20,11 +21,10 @@ def linking_tax_id(cleaned: F.Column) -> F.Column:
     return F.when(is_valid_tax_id(cleaned) & (cleaned != F.lit(ZERO_TAX_ID)), cleaned)
 
 
-def key_tax_id_pairs(clean_lines: DataFrame, raw_registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(keys, pairs): every operator key, and the distinct (key, linking tax id) pairs of ledger and registry."""
-    ledger = clean_lines.filter(F.col("RegistroANS") != 0).select(
-        "RegistroANS", linking_tax_id(F.col("CNPJ")).alias("tax_id")
-    )
+def key_tax_id_pairs(lines: DataFrame, raw_registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(keys, pairs): every operator key, and the distinct (key, linking tax id) pairs of ledger and registry. ``lines``
+    has the kept ledger lines' RegistroANS and cleaned tax_id."""
+    ledger = lines.filter(F.col("RegistroANS") != 0).select("RegistroANS", linking_tax_id(F.col("tax_id")).alias("tax_id"))
     registry = raw_registry.select(
         coerce_key(F.col("REGISTRO_OPERADORA"), default=None).alias("RegistroANS"),
         linking_tax_id(clean_tax_id(F.col("CNPJ"))).alias("tax_id"),
@@ -52,3 +52,15 @@ def identity_groups(keys: DataFrame, pairs: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_id").select(
         "RegistroANS", F.col("group_id").cast("int").alias("group_id"), "group_size"
     )
+
+
+def company_facts(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Expenses per company and period: the facts of all keys of a group under the group's smallest key.
+
+    ``n_keys`` counts the keys that filed in the period. Key 0, which stands for keys that could not be read, is no
+    company and stays by itself.
+    """
+    sums = [F.sum(c).cast(MONEY).alias(c) for c in ("ValorDespesas", "VL_SALDO_INICIAL")]
+    facts = lines.groupBy(*FACT_KEY).agg(*sums)
+    company = F.coalesce("group_id", "RegistroANS").cast("int").alias("company_id")
+    return facts.join(groups, "RegistroANS", "left").groupBy(company, "Trimestre", "Ano").agg(F.count(F.lit(1)).alias("n_keys"), *sums)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import run_folder
+from ledgerlake.session import written
 
 
 def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
@@ -17,17 +17,13 @@ def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     range that is lost and dealt anew could hold other rows; written tables also have a known size, by which Spark
     chooses the join with the (mostly few) ranges.
     """
-    spark, folder = df.sparkSession, run_folder(df.sparkSession, "ranked")
     dealt = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    dealt.withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    dealt = spark.read.parquet(f"{folder}/rows").withColumn("part", F.shiftright("at", 33))
+    dealt = written(dealt.withColumn("at", F.monotonically_increasing_id()), "ranked").withColumn("part", F.shiftright("at", 33))
     ranges = dealt.groupBy(group, "part").agg(F.min("at").alias("begin"), F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy(group)
     before = F.coalesce(F.sum("n").over(own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = ranges.select(
         F.col(group).alias("range_group"), F.col("part").alias("range_part"), (before - F.col("begin")).alias("shift"), F.sum("n").over(own).alias("group_rows")
     )
-    ranges.write.parquet(f"{folder}/ranges")
-    ranges = spark.read.parquet(f"{folder}/ranges")
-    placed = dealt.join(ranges, (F.col("part") == F.col("range_part")) & F.col(group).eqNullSafe(F.col("range_group")))
+    placed = dealt.join(written(ranges, "ranges"), (F.col("part") == F.col("range_part")) & F.col(group).eqNullSafe(F.col("range_group")))
     return placed.select(*df.columns, (F.col("at") + F.col("shift")).alias("rank"), "group_rows")

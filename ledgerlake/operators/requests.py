@@ -1,11 +1,12 @@
 """The API request log: parsing, and answering every logged request in batch against the served table.
 
-Answering list requests is a search of many terms over many rows. Pairing every request with every row would
-grow as requests x rows, so terms are matched by an equi-join instead: each served row is expanded into the
-distinct 1-, 2- and 3-character substrings of its searchable fields, each term is keyed by its first (up to)
-three characters, and only rows sharing that anchor are checked with a substring test. Positions of matches
-within a term are then computed in fixed-width buckets of ``line_no`` (see ``positions_by_bucket``), so a term
-matching most rows never sorts in one task; each request finally joins exactly the positions of its page.
+Answering list requests is a search of many terms over many rows. Pairing every request with every row would grow as
+requests x rows, so terms are looked up in an inverted index instead, which lists the line numbers of the served rows
+under the 1-, 2- or 3-character substrings of their searchable fields. A term of up to three characters is answered by
+its list; a longer one meets the rows listed under its first three, and a substring test confirms them. Positions of
+matches within a term are then computed in fixed-width buckets of ``line_no`` (see ``positions_by_bucket``), so a term
+matching most rows never sorts in one task. Only terms and line numbers are moved so far; each request finally fetches
+the rows of its page.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import serving
+from ledgerlake.session import written
 
 ROUTES = [
     ("list", r"^/api/operadoras$"),
@@ -26,6 +28,8 @@ ROUTES = [
 
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 50
+# Characters of a term by which it is looked up.
+ANCHOR = 3
 
 
 def route_of(path: Column) -> Column:
@@ -97,38 +101,33 @@ def _grams(text: Column, lengths: list[int]) -> Column:
     return F.concat(*[of_length(k) for k in lengths]) if lengths else F.array().cast("array<string>")
 
 
-def term_match_rows(served: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, served row) for every distinct lower-cased term and every row it matches.
+def substring_index(served: DataFrame, lengths: list[int]) -> DataFrame:
+    """(gram, line_no): the served rows whose name, key text or tax id holds each substring of the given lengths."""
+    fields = [F.lower("razaosocial"), serving.key_text(), F.col("cnpj")]
+    return served.select("line_no", F.explode(F.array_distinct(F.concat(*[_grams(f, lengths) for f in fields]))).alias("gram"))
 
-    ``terms`` has one column ``term``; the empty term matches every row. Non-empty terms meet rows through an
-    equi-join on a shared anchor substring, and the substring test then confirms each candidate.
+
+def term_matches(served: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, line_no) for every distinct lower-cased term and every row it matches.
+
+    ``terms`` has one column ``term``; the empty term matches every row. Line numbers are unique among served rows.
     """
-    name_l = F.lower(F.col("razaosocial"))
-    rows = served.select("*", name_l.alias("_name_l"), serving.key_text().alias("_key_s"))
-    anchors = terms.filter(F.col("term") != "").select("term", F.substring("term", 1, 3).alias("gram"))
-    # Rows are expanded only into substrings as long as some anchor: at most three lengths, gathered on the
-    # driver, so a log of long terms costs one substring per position instead of three.
+    anchors = terms.filter(F.col("term") != "").select("term", F.substring("term", 1, ANCHOR).alias("gram"))
+    # The index holds only substrings as long as some anchor: at most three lengths, gathered on the driver, so a log
+    # of long terms costs one substring per position instead of three.
     lengths = sorted(r[0] for r in anchors.select(F.length("gram")).distinct().collect())
-    grams = rows.select(
-        "*",
-        F.explode(
-            F.array_distinct(
-                F.concat(
-                    _grams(F.col("_name_l"), lengths), _grams(F.col("_key_s"), lengths), _grams(F.col("cnpj"), lengths)
-                )
-            )
-        ).alias("gram"),
-    )
+    listed = substring_index(served, lengths).join(anchors, "gram").select("term", "line_no")
+    whole = F.length("term") <= ANCHOR
+    texts = served.select("line_no", F.lower("razaosocial").alias("name"), serving.key_text().alias("key"), "cnpj")
     term = F.col("term")
-    found = grams.join(anchors, "gram").filter(
-        F.col("_name_l").contains(term) | F.col("_key_s").contains(term) | F.col("cnpj").contains(term)
+    confirmed = listed.filter(~whole).join(texts, "line_no").filter(
+        F.col("name").contains(term) | F.col("key").contains(term) | F.col("cnpj").contains(term)
     )
     # The empty term matches every row: an equi-join on the empty text, present only if a request has no term.
     # That side holds at most one row, so it is broadcast and the served rows are not shuffled.
     empty_term = F.broadcast(terms.filter(F.col("term") == ""))
-    all_rows = rows.withColumn("_all", F.lit("")).join(empty_term, F.col("term") == F.col("_all"))
-    keep = served.columns
-    return found.select("term", *keep).unionByName(all_rows.select("term", *keep))
+    every = served.select("line_no", F.lit("").alias("none")).join(empty_term, F.col("term") == F.col("none"))
+    return listed.filter(whole).unionByName(confirmed.select("term", "line_no")).unionByName(every.select("term", "line_no"))
 
 
 def positions_by_bucket(df: DataFrame, group: str, order: str, bucket_width: int = 4096) -> DataFrame:
@@ -155,7 +154,8 @@ def answer_list_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
     parsed = parse_requests(requests).filter((F.col("route") == "list") & F.col("valid"))
     asked = parsed.select("request_id", "page", "limit", F.lower(F.coalesce(F.col("q"), F.lit(""))).alias("term"))
     terms = asked.select("term").distinct()
-    matches = positions_by_bucket(term_match_rows(served, terms), "term", "line_no")
+    # Two numbers and a term for each match, written once for the totals and the pages.
+    matches = written(positions_by_bucket(term_matches(served, terms), "term", "line_no"), "term-matches")
     totals = matches.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     with_total = asked.join(totals, "term", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("bigint"))
     start = (F.col("page").cast("bigint") - 1) * F.col("limit") + 1
@@ -165,7 +165,8 @@ def answer_list_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
     )
     record = F.struct(*[F.col(src).alias(dst) for dst, src in serving.LIST_FIELDS])
     pages = (
-        wanted.join(matches.select("term", "position", record.alias("r")), ["term", "position"])
+        wanted.join(matches, ["term", "position"])
+        .join(served.select("line_no", record.alias("r")), "line_no")
         .groupBy("request_id")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "r"))), lambda x: x["r"]).alias("data"))
     )

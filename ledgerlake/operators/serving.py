@@ -27,6 +27,9 @@ SERVED_COLUMNS = [
     "desviopadrao",
 ]
 
+# Line numbers in a bucket of the page index.
+PAGE_BUCKET = 65_536
+
 LIST_FIELDS = [
     ("RegistroANS", "registroans"),
     ("RazaoSocial", "razaosocial"),
@@ -89,16 +92,34 @@ def _check_page(page: int, limit: int) -> None:
         raise InvalidPage(f"page and limit must be at least 1 (page={page}, limit={limit})")
 
 
+def page_rows(matches: DataFrame, page: int, limit: int) -> tuple[DataFrame, int]:
+    """(the rows of a page in line order, the number of all matches).
+
+    An index of the matches, their number in each bucket of ``line_no``, tells which buckets the page lies in. Only these
+    are read and sorted, so the last page costs as little as the first. Every served row has a line number.
+    """
+    skipped = (page - 1) * limit
+    bucket = F.floor(F.col("line_no") / PAGE_BUCKET)
+    index = matches.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    index = index.withColumn("upto", F.sum("n").over(Window.orderBy("bucket")))
+    holds = (F.col("upto") > skipped) & (F.col("upto") - F.col("n") < skipped + limit)
+    first, last, before, total = index.agg(
+        F.min(F.when(holds, F.col("bucket"))), F.max(F.when(holds, F.col("bucket"))), F.min(F.when(holds, F.col("upto") - F.col("n"))), F.sum("n")
+    ).first()
+    if first is None:
+        return matches.limit(0), total or 0
+    near = matches.filter(F.col("line_no").between(first * PAGE_BUCKET, (last + 1) * PAGE_BUCKET - 1))
+    return near.orderBy("line_no").offset(skipped - before).limit(limit), total
+
+
 def list_entities(served: DataFrame, q: str | None = None, page: int = 1, limit: int = 50) -> DataFrame:
     """One page of matching rows in line order, with the 1-based position on the page and the total matches."""
     _check_page(page, limit)
-    matches = term_matches(served, q)
-    total = matches.agg(F.count(F.lit(1))).scalar()
-    page_rows = matches.orderBy("line_no").offset((page - 1) * limit).limit(limit)
+    rows, total = page_rows(term_matches(served, q), page, limit)
     position = F.row_number().over(Window.orderBy("line_no"))
-    return page_rows.select(
+    return rows.select(
         position.cast("int").alias("position"),
-        total.alias("total"),
+        F.lit(total).cast("bigint").alias("total"),
         *[F.col(src).alias(dst) for dst, src in LIST_FIELDS],
     )
 

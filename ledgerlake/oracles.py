@@ -83,6 +83,8 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "replace_tables": (_TYPED_COUNTS_SQL, "result"),
     "export_bundle": (_BUNDLE_COUNTS_SQL, "stats"),
     "superseded_registrations": (registry.SUPERSEDED_REGISTRATIONS_SQL, None),
+    "expenses_by_account": (analytics.EXPENSES_BY_ACCOUNT_SQL, "clean_lines"),
+    "export_quality_report": (quality.EXPORT_QUALITY_REPORT_SQL, None),
     "registry_history": (registry.REGISTRY_HISTORY_SQL, None),
     "repeated_line_impact": (quality.REPEATED_LINE_IMPACT_SQL, "clean_lines"),
     "registry_date_audit": (registry.REGISTRY_DATE_AUDIT_SQL, None),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleaning, model
 from ledgerlake.plans.store import store_table
-from ledgerlake.session import work_root
+from ledgerlake.session import work_root, written
 from ledgerlake.sources import archives as zips
 from ledgerlake.sources import listings
 from ledgerlake.sources.tables import ARCHIVES, LISTINGS, read_table
@@ -50,12 +50,13 @@ class ArchiveIngest:
     @cached_property
     def member_lines(self) -> DataFrame:
         """Lines of archives that unpacked without error; an archive that failed midway contributes nothing."""
-        failed = self.lines.filter(F.col("error").isNotNull()).select("archive_id").distinct()
+        failed = written(self.lines.filter(F.col("error").isNotNull()).select("archive_id").distinct(), "failed-archives")
         return self.lines.filter(F.col("error").isNull()).drop("error").join(failed, "archive_id", "left_anti")
 
     @cached_property
     def delimiters(self) -> DataFrame:
-        return zips.detect_delimiter(self.member_lines)
+        """One row for each member, written so that its size shows and lines need not be shuffled by member."""
+        return written(zips.detect_delimiter(self.member_lines), "member-headers")
 
     @cached_property
     def tolerant(self) -> DataFrame:

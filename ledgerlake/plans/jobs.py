@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.taxid import clean_tax_id
 from ledgerlake.operators import analytics, cleaning, identity, model, quality, registry, reporting, requests, serving
 from ledgerlake.plans.model import Model
 from ledgerlake.plans.store import FACTS_PARTITIONS, store_table
-from ledgerlake.session import work_root
+from ledgerlake.session import work_root, written
 from ledgerlake.sources.tables import ARCHIVES, EXPORT, LEDGER, REGISTRY, REQUESTS, read_table
 
 # The list's defaults: the first page of all rows, as an empty term matches every row.
@@ -123,7 +124,7 @@ def flag_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_operators(_model(spark, data_dir).clean_ledger)
+    return analytics.approx_distinct_operators(_model(spark, data_dir).balance_lines)
 
 
 def approx_expense_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return quality.ingest_reconciliation(m.clean_lines, m.facts)
+    return quality.ingest_reconciliation(m.balance_lines, m.expenses)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,10 +281,28 @@ def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     work_root(spark)  # the rounds checkpoint to the shared folder
     m = _model(spark, data_dir)
-    keys, pairs = identity.key_tax_id_pairs(m.clean_lines, m.raw_registry)
+    keys, pairs = identity.key_tax_id_pairs(cleaning.balance_lines(m.ledger, tax_id=clean_tax_id(F.col("CNPJ_OPERADORA"))), m.raw_registry)
     return identity.identity_groups(keys, pairs)
 
 
+def company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses per company and quarter, so that an operator's series goes on when it gets a new key."""
+    m = _model(spark, data_dir)
+    lines = written(cleaning.balance_lines(m.ledger, tax_id=clean_tax_id(F.col("CNPJ_OPERADORA"))), "company-lines")
+    groups = identity.connected_keys(*identity.key_tax_id_pairs(lines, m.raw_registry))
+    return identity.company_facts(lines, groups)
+
+
+def expenses_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ledger accounts make up each quarter's expenses."""
+    return analytics.expenses_by_account(cleaning.balance_lines(read_table(spark, data_dir, LEDGER), account=F.col("CD_CONTA_CONTABIL")))
+
+
+def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each exported result file, counted by check, before it is served."""
+    return quality.export_quality_report(read_table(spark, data_dir, EXPORT))
+
+
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarters missing between each operator's first and last filing."""
     return analytics.filing_gaps(_model(spark, data_dir).expenses)

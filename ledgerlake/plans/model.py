@@ -33,6 +33,11 @@ class Model:
         """Kept ledger lines with archive, member and line order kept for later steps."""
         return cleaning.clean_canonical_lines(cleaning.ledger_canonical_lines(self.ledger))
 
+    @cached_property
+    def balance_lines(self) -> DataFrame:
+        """Kept ledger lines with key, period and balances only."""
+        return cleaning.balance_lines(self.ledger)
+
     @cached_property
     def clean_ledger(self) -> DataFrame:
         return self.clean_lines.select(*cleaning.CLEAN_COLUMNS)
@@ -56,7 +61,7 @@ class Model:
         the ledger columns behind it and repair no names.
         """
         work_root(self.ledger.sparkSession)
-        return model.period_expenses(cleaning.balance_lines(self.ledger)).checkpoint()
+        return model.period_expenses(self.balance_lines).checkpoint()
 
     @cached_property
     def registry(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; a cluster deployment sets the same keys in its own configuration.
 DEFAULT_CONF = {
@@ -56,6 +56,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new file in the work root and read back.
+
+    Spark knows the size of a written table, so it sends a small one to all tasks instead of shuffling what is joined
+    with it; and a lost task starts again from the file.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_root(spark: SparkSession) -> str:
     """The shared folder for what later applications go on with: stored tables and the progress of streams.
 

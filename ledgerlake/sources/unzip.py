@@ -7,6 +7,7 @@ not an installed copy of the package.
 from __future__ import annotations
 
 import io
+import lzma
 import sys
 import zipfile
 import zlib
@@ -17,7 +18,7 @@ from pyspark import cloudpickle
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 # A truncated or damaged archive, damaged compressed bytes, an encrypted member, an unknown compression.
-UNREADABLE = (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, RuntimeError)
+UNREADABLE = (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, lzma.LZMAError, RuntimeError)
 
 LINES_SCHEMA = "archive_id bigint, member string, line_no bigint, line string, error string"
 _ARROW_SCHEMA = pa.schema(

@@ -54,7 +54,7 @@ def test_linking_tax_ids(spark):
 
 def test_identity_job_equals_union_find(spark, sf01):
     m = Model.from_folder(spark, sf01)
-    keys, pairs = identity.key_tax_id_pairs(m.clean_lines, m.raw_registry)
+    keys, pairs = identity.key_tax_id_pairs(m.clean_lines.withColumnRenamed("CNPJ", "tax_id"), m.raw_registry)
     want = union_find_groups([r[0] for r in keys.collect()], [(r[0], r[1]) for r in pairs.collect()])
     got = jobs.operator_identity_groups(spark, sf01).collect()
     assert_same_rows(got, [(k, g, n) for k, (g, n) in want.items()])
@@ -120,3 +120,13 @@ def test_upsert_facts_replaces_rows_of_archive_keys(spark, sf001):
     want = dict(old)
     want.update(new)
     assert_same_rows(store_jobs.upsert_facts(spark, sf001).collect(), list(want.values()))
+
+
+def test_company_facts_keep_the_totals(spark, sf01):
+    facts = jobs.ingest_ledger(spark, sf01).collect()
+    group = {r.RegistroANS: r.group_id for r in jobs.operator_identity_groups(spark, sf01).collect()}
+    want: dict = {}
+    for r in facts:
+        own = want.setdefault((group.get(r.RegistroANS, r.RegistroANS), r.Trimestre, r.Ano), [0, 0, 0])
+        want[group.get(r.RegistroANS, r.RegistroANS), r.Trimestre, r.Ano] = [own[0] + 1, own[1] + r.ValorDespesas, own[2] + r.VL_SALDO_INICIAL]
+    assert_same_rows(jobs.company_facts(spark, sf01).collect(), [(*k, *v) for k, v in want.items()])
