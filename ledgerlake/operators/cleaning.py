@@ -150,7 +150,7 @@ def name_repairs_of(kept: DataFrame) -> DataFrame:
 
 
 def clean_canonical_lines(lines: DataFrame) -> DataFrame:
-    """The full cleaning of canonical lines; keeps ``archive``, ``member`` and ``ord`` for later steps.
+    """The full cleaning of canonical lines; keeps ``archive``, ``member``, ``ord`` and the entry ``date`` for later steps.
 
     Order of rules: tax id, key, balances, clamp, zero filter, name repair, blank names, period from the
     archive name.
@@ -167,6 +167,7 @@ def clean_canonical_lines(lines: DataFrame) -> DataFrame:
         *[c for c in ("line_id", "archive_id", "line_no") if c in lines.columns],
         *MEMBER,
         "ord",
+        "date",
         "RegistroANS",
         "CNPJ",
         tax_id_status(F.col("CNPJ")).alias("CNPJ_STATUS"),

@@ -58,8 +58,13 @@ def pick_export_file(export: DataFrame) -> DataFrame:
 def load_serving_table(export: DataFrame) -> DataFrame:
     """Rows of the first export file, numbers parsed from pt-BR grouped text, rows without a name dropped."""
     first = export.agg(F.min("export_file")).scalar()
-    rows = export.filter((F.col("export_file") == first) & F.col("razaosocial").isNotNull())
-    return rows.select(
+    return parse_export(export.filter(F.col("export_file") == first))
+
+
+def parse_export(export: DataFrame, *more: str) -> DataFrame:
+    """Exported rows as they are served, with the columns ``more`` in front; rows without a name are dropped."""
+    return export.filter(F.col("razaosocial").isNotNull()).select(
+        *more,
         "line_no",
         parse_grouped_int(F.col("registroans")).alias("registroans"),
         "cnpj",
@@ -271,13 +276,16 @@ def _grouped_int_sql(text: str) -> str:
     return f"coalesce(TRY_CAST(trunc({number}) AS INTEGER), 0)"
 
 
-SERVED_SQL = f"""
-SELECT line_no, {_grouped_int_sql("registroans")} AS registroans, cnpj, razaosocial, modalidade, uf, trimestre,
+# The parsed columns of an exported row, in the order of SERVED_COLUMNS.
+EXPORT_COLUMNS_SQL = f"""line_no, {_grouped_int_sql("registroans")} AS registroans, cnpj, razaosocial, modalidade, uf, trimestre,
        {_grouped_int_sql("ano")} AS ano,
        {_grouped_decimal_sql("valordespesas")} AS valordespesas,
        {_grouped_decimal_sql("totaldespesas")} AS totaldespesas,
        {_grouped_decimal_sql("mediatrimestral")} AS mediatrimestral,
-       {_grouped_decimal_sql("desviopadrao")} AS desviopadrao
+       {_grouped_decimal_sql("desviopadrao")} AS desviopadrao"""
+
+SERVED_SQL = f"""
+SELECT {EXPORT_COLUMNS_SQL}
 FROM result_export
 WHERE export_file = (SELECT min(export_file) FROM result_export) AND razaosocial IS NOT NULL
 """

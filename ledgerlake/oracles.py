@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerlake.operators import analytics, cleaning, model, quality, registry, serving
+from ledgerlake.operators import accounts, analytics, changes, cleaning, model, quality, recovery, registry, serving
 from ledgerlake.plans import jobs
 
 # The model's views in dependency order: each may read the landed tables and the views before it.
@@ -84,6 +84,11 @@ STATEMENTS: dict[str, tuple[str, str | None]] = {
     "export_bundle": (_BUNDLE_COUNTS_SQL, "stats"),
     "superseded_registrations": (registry.SUPERSEDED_REGISTRATIONS_SQL, None),
     "expenses_by_account": (analytics.EXPENSES_BY_ACCOUNT_SQL, "clean_lines"),
+    "facts_without_subtotals": (accounts.FACTS_WITHOUT_SUBTOTALS_SQL, "clean_lines"),
+    "balance_breaks": (accounts.BALANCE_BREAKS_SQL, "clean_lines"),
+    "repaired_facts": (recovery.REPAIRED_FACTS_SQL, "clean_lines"),
+    "identify_orphans": (recovery.IDENTIFY_ORPHANS_SQL, "orphans"),
+    "export_changes": (changes.EXPORT_CHANGES_SQL, None),
     "export_quality_report": (quality.EXPORT_QUALITY_REPORT_SQL, None),
     "registry_history": (registry.REGISTRY_HISTORY_SQL, None),
     "repeated_line_impact": (quality.REPEATED_LINE_IMPACT_SQL, "clean_lines"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +21,18 @@ ARCHIVES_PER_ROOT = 3
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+@contextmanager
+def one_archive_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Lets each archive's bytes cross into Python in an Arrow batch of its own, so that a task holds one archive in memory
+    however many it unpacks. The setting is read when a plan runs, so what runs under it has to be an action."""
+    before = spark.conf.get(ARROW_BATCH_ROWS)
+    spark.conf.set(ARROW_BATCH_ROWS, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_ROWS, before)
+
+
 @dataclass
 class ArchiveIngest:
     """Lazy frames of the archive ingest over a set of downloaded archives."""
@@ -37,15 +51,8 @@ class ArchiveIngest:
         # One task unpacks one archive; the lines are then dealt round-robin over the shuffle partitions, so a
         # large archive does not leave its parsing to a single task.
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Each archive's bytes cross into Python in an Arrow batch of its own, so a task holds one archive in
-        # memory at a time however many it unpacks. The setting is read when the plan runs, which the eager
-        # checkpoint does right here; it is restored afterwards.
-        before = spark.conf.get(ARROW_BATCH_ROWS)
-        spark.conf.set(ARROW_BATCH_ROWS, "1")
-        try:
+        with one_archive_at_a_time(spark):
             return zips.archive_lines(self.archives).repartition(partitions).checkpoint()
-        finally:
-            spark.conf.set(ARROW_BATCH_ROWS, before)
 
     @cached_property
     def member_lines(self) -> DataFrame:
@@ -116,6 +123,14 @@ def latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.latest_archives(read_table(spark, data_dir, LISTINGS), ARCHIVES_PER_ROOT)
 
 
+def archives_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked archives still to be downloaded, or again, because no copy so far can be opened."""
+    archives = read_table(spark, data_dir, ARCHIVES)
+    with one_archive_at_a_time(spark):
+        unreadable = written(zips.archive_lines(archives).filter("error is not null").select("archive_id"), "unreadable-archives")
+    return listings.archives_to_fetch(read_table(spark, data_dir, LISTINGS), archives, unreadable)
+
+
 def chosen_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded archives whose URL a root listing chose, selected before their bytes are read.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parsing import parse_date
 from ledgerlake.functions.taxid import clean_tax_id
-from ledgerlake.operators import analytics, cleaning, identity, model, quality, registry, reporting, requests, serving
+from ledgerlake.operators import accounts, analytics, changes, cleaning, identity, model, quality, recovery, registry, reporting, requests, serving
 from ledgerlake.plans.model import Model
 from ledgerlake.plans.store import FACTS_PARTITIONS, store_table
 from ledgerlake.session import work_root, written
@@ -298,6 +299,34 @@ def expenses_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.expenses_by_account(cleaning.balance_lines(read_table(spark, data_dir, LEDGER), account=F.col("CD_CONTA_CONTABIL")))
 
 
+def facts_without_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts from the most detailed accounts, so that amounts repeated in subtotal accounts count once."""
+    return accounts.facts_without_subtotals(cleaning.balance_lines(read_table(spark, data_dir, LEDGER), account=F.col("CD_CONTA_CONTABIL")))
+
+
+def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose opening balance differs from the closing balance of the quarter before."""
+    return accounts.balance_breaks(cleaning.balance_lines(read_table(spark, data_dir, LEDGER), account=F.col("CD_CONTA_CONTABIL")))
+
+
+def repaired_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with lost keys and periods recovered from the lines' tax ids and entry dates."""
+    m = _model(spark, data_dir)
+    lines = cleaning.balance_lines(m.ledger, tax_id=clean_tax_id(F.col("CNPJ_OPERADORA")), date=parse_date(F.col("DT_REGISTRO")))
+    return recovery.repaired_facts(lines, recovery.registered_keys(m.raw_registry))
+
+
+def identify_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who the operators missing from the registry are, and the key under which they are registered."""
+    m = _model(spark, data_dir)
+    return recovery.identify_orphans(m.clean_lines, m.registry, recovery.registered_keys(m.raw_registry))
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which operator quarters each exported file adds, removes or changes against the one before."""
+    return changes.export_changes(read_table(spark, data_dir, EXPORT))
+
+
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each exported result file, counted by check, before it is served."""
     return quality.export_quality_report(read_table(spark, data_dir, EXPORT))
