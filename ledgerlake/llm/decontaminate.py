@@ -12,21 +12,23 @@ proximity match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrow_text import WordHasher, ascii_lower, byte_set, slices, text_buffer
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import run_folder
 
 WINDOW_WORDS = 10
-ITEMS_PER_BLOCK = 20_000
+# Windows that a task writes as one row, and that are sent to all tasks at once (some tens of megabytes).
+WINDOWS_PER_PIECE = 1 << 15
+WINDOWS_PER_BLOCK = 1 << 18
 # Free places between the documents of a segment, so that no match runs from one into the next.
 GAP = 256
 SEGMENT = "doc_ids array<long>, n_words binary, terms binary, counts binary, positions binary"
@@ -63,24 +65,63 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 FOUND = "segment long, doc_no long, id long, n_words long, hits array<long>, items array<string>, near_items array<string>"
+PIECE = "ids array<string>, owners binary, lengths binary, words binary"
+
+
+def cut_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The windows of all test items, in pieces of up to ``WINDOWS_PER_PIECE``: the items' ids, and for each window the
+    item it belongs to, its number of words and their hashes. A very long item spreads over several pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = word_hasher()
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                words, ids = hasher(*text_buffer(part.column("text"))), part.column("item_id")
+                n_words = np.diff(words.bounds)
+                ends = np.cumsum(np.where(n_words > 0, np.maximum(n_words - size, 0) + 1, 0))
+                for low in range(0, int(ends[-1]), WINDOWS_PER_PIECE):
+                    window = np.arange(low, min(low + WINDOWS_PER_PIECE, int(ends[-1])))
+                    item = np.searchsorted(ends, window, "right")
+                    first = words.bounds[item] + window - np.where(item > 0, ends[item - 1], 0)
+                    own = np.minimum(first[:, None] + np.arange(size), len(words.hashes) - 1)
+                    columns = {
+                        "ids": pa.array([ids.slice(item[0], item[-1] - item[0] + 1).to_pylist()], pa.list_(pa.string())),
+                        "owners": [(item - item[0]).astype("<i4").tobytes()],
+                        "lengths": [np.minimum(n_words[item], size).astype("<i4").tobytes()],
+                        "words": [words.hashes[own].tobytes()],
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    return items.mapInArrow(run, PIECE)
 
 
 class Windows:
-    """The windows of a block of test items, as term numbers: ``terms`` are the sorted distinct word hashes, ``rows``
-    holds one window per row (-1 beyond a short item's end) and ``items`` the item each belongs to."""
-
-    def __init__(self, items: list[tuple[str, str]], size: int = WINDOW_WORDS):
-        self.ids = [i for i, _ in items]
-        words = word_hasher()(*text_buffer(pa.array([t for _, t in items], pa.string())))
-        self.terms, numbers = np.unique(words.hashes, return_inverse=True)
-        rows, owners = [], []
-        for item, (low, high) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-            for at in range(low, max(high - size, low) + 1) if high > low else ():
-                own = numbers[at : min(at + size, high)]
-                rows.append(np.pad(own, (0, size - len(own)), constant_values=-1))
-                owners.append(item)
-        self.rows = np.array(rows, np.int64).reshape(-1, size)
-        self.items = np.array(owners, np.int64)
+    """A block of windows as term numbers: ``terms`` are the sorted distinct word hashes, ``rows`` holds one window per row
+    (-1 beyond a short item's end) and ``items`` the item each belongs to, as its place in ``ids``."""
+
+    def __init__(self, pieces: Sequence[Row], size: int = WINDOW_WORDS):
+        join = lambda column, kind: np.concatenate([np.empty(0, kind), *[np.frombuffer(p[column], kind) for p in pieces]])
+        before = np.cumsum([0, *[len(p["ids"]) for p in pieces]])
+        self.ids = [i for p in pieces for i in p["ids"]]
+        self.items = join("owners", "<i4") + np.repeat(before[:-1], [len(p["owners"]) // 4 for p in pieces])
+        self.terms, numbers = np.unique(join("words", np.uint64), return_inverse=True)
+        used = np.arange(size) < join("lengths", "<i4")[:, None]
+        self.rows = np.where(used, numbers.reshape(-1, size), -1).astype(np.int32)
+
+
+def window_blocks(pieces: Iterable[Row], size: int = WINDOW_WORDS) -> Iterator[Windows]:
+    """Pieces of windows put together to blocks of up to ``WINDOWS_PER_BLOCK``, so that few blocks cover them all; one
+    block without windows if there are no pieces."""
+    block, held = [], 0
+    for piece in pieces:
+        n = len(piece["owners"]) // 4
+        if block and held + n > WINDOWS_PER_BLOCK:
+            yield Windows(block, size)
+            block, held = [], 0
+        block.append(piece)
+        held += n
+    yield Windows(block, size)
 
 
 def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -169,8 +210,8 @@ def contamination(
     that only match in proximity).
 
     ``benchmark`` has ``item_id`` and ``text``. Its windows are ``size`` consecutive words, or the whole item where
-    it is shorter; items without words match nothing, and an item with a NULL id is reported as ''. The items go to
-    the tasks in blocks of bounded size, each searched in the whole index. NULL and empty documents have no words.
+    it is shorter; items without words match nothing, and an item with a NULL id is reported as ''. Tasks cut the
+    windows, which are then searched in the whole index in blocks of bounded size. NULL and empty documents have no words.
     Repeated rows are reported each, other columns are ignored, and empty tables are allowed on both sides.
     """
     if size + slop >= GAP:
@@ -179,9 +220,10 @@ def contamination(
     path = run_folder(spark, "positional-index")
     index_documents(docs, id_col, text_col).write.parquet(path)
     index = spark.read.parquet(path)
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
-    blocks = [Windows([tuple(r) for r in b], size) for b in batched(items.toLocalIterator(), ITEMS_PER_BLOCK)]
-    found = [search(index, b, slop) for b in blocks or [Windows([], size)]]
+    folder = run_folder(spark, "benchmark-windows")
+    pieces = stored(cut_windows(benchmark, size), folder, "pieces").toLocalIterator()
+    # Only one block at a time is held outside the tasks: its matches are stored before the next one is read.
+    found = [stored(search(index, block, slop), folder, f"found-{i}") for i, block in enumerate(window_blocks(pieces, size))]
     merged = reduce(DataFrame.unionByName, found).groupBy("segment", "doc_no", "id", "n_words").agg(
         F.size(_union("hits")).cast("long").alias("n_hit"),
         F.array_sort(_union("items")).alias("items"),
