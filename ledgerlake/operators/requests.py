@@ -30,6 +30,9 @@ DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 50
 # Characters of a term by which it is looked up.
 ANCHOR = 3
+# Size in memory up to which a table is copied to all tasks, and what a row takes there besides its texts.
+SHARED_BYTES = 16 << 20
+ROW_BYTES = 64
 
 
 def route_of(path: Column) -> Column:
@@ -101,10 +104,19 @@ def _grams(text: Column, lengths: list[int]) -> Column:
     return F.concat(*[of_length(k) for k in lengths]) if lengths else F.array().cast("array<string>")
 
 
-def substring_index(served: DataFrame, lengths: list[int]) -> DataFrame:
+def shared(table: DataFrame, width: Column) -> DataFrame:
+    """A written table, marked to be copied to all tasks if its rows, of ``width`` bytes each, are small in memory.
+
+    Otherwise both sides of the join are shuffled. Spark alone would go by the size of the files, in which repeated texts
+    and lists take a small part of their room in memory.
+    """
+    size = table.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(table) if size <= SHARED_BYTES else table.hint("merge")
+
+
+def substring_index(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """(gram, line_no): the served rows whose name, key text or tax id holds each substring of the given lengths."""
-    fields = [F.lower("razaosocial"), serving.key_text(), F.col("cnpj")]
-    return served.select("line_no", F.explode(F.array_distinct(F.concat(*[_grams(f, lengths) for f in fields]))).alias("gram"))
+    return texts.select("line_no", F.explode(F.array_distinct(F.concat(*[_grams(F.col(f), lengths) for f in ("name", "key", "cnpj")]))).alias("gram"))
 
 
 def term_matches(served: DataFrame, terms: DataFrame) -> DataFrame:
@@ -116,17 +128,20 @@ def term_matches(served: DataFrame, terms: DataFrame) -> DataFrame:
     # The index holds only substrings as long as some anchor: at most three lengths, gathered on the driver, so a log
     # of long terms costs one substring per position instead of three.
     lengths = sorted(r[0] for r in anchors.select(F.length("gram")).distinct().collect())
-    listed = substring_index(served, lengths).join(anchors, "gram").select("term", "line_no")
+    # Written first, so that a text is lower-cased once and not again for each of its substrings.
+    texts = written(served.select("line_no", F.lower("razaosocial").alias("name"), serving.key_text().alias("key"), "cnpj"), "search-texts")
+    # The index is many times larger than the texts it is made from, so it is never the side that is copied to all tasks.
+    found = substring_index(texts, lengths).join(shared(anchors, F.octet_length("term") + ROW_BYTES), "gram")
+    listed = written(found.select("term", "line_no"), "term-candidates")
     whole = F.length("term") <= ANCHOR
-    texts = served.select("line_no", F.lower("razaosocial").alias("name"), serving.key_text().alias("key"), "cnpj")
     term = F.col("term")
-    confirmed = listed.filter(~whole).join(texts, "line_no").filter(
+    confirmed = listed.filter(~whole).join(texts.hint("merge"), "line_no").filter(
         F.col("name").contains(term) | F.col("key").contains(term) | F.col("cnpj").contains(term)
     )
     # The empty term matches every row: an equi-join on the empty text, present only if a request has no term.
     # That side holds at most one row, so it is broadcast and the served rows are not shuffled.
     empty_term = F.broadcast(terms.filter(F.col("term") == ""))
-    every = served.select("line_no", F.lit("").alias("none")).join(empty_term, F.col("term") == F.col("none"))
+    every = texts.select("line_no", F.lit("").alias("none")).join(empty_term, F.col("term") == F.col("none"))
     return listed.filter(whole).unionByName(confirmed.select("term", "line_no")).unionByName(every.select("term", "line_no"))
 
 
@@ -143,41 +158,42 @@ def positions_by_bucket(df: DataFrame, group: str, order: str, bucket_width: int
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     within = Window.partitionBy(group, "_bucket").orderBy(order)
     return (
-        bucketed.join(offsets, [group, "_bucket"])
+        bucketed.join(offsets.hint("merge"), [group, "_bucket"])
         .withColumn("position", (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_bucket", "_offset")
     )
 
 
 def answer_list_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
-    """Every valid list request answered as ``list_entities`` would: its page, limit, total and page records."""
-    parsed = parse_requests(requests).filter((F.col("route") == "list") & F.col("valid"))
-    asked = parsed.select("request_id", "page", "limit", F.lower(F.coalesce(F.col("q"), F.lit(""))).alias("term"))
-    terms = asked.select("term").distinct()
+    """Every valid list request answered as ``list_entities`` would: its page, limit, total and page records.
+
+    A page that several requests ask for is put together once. Every table between the steps is written, and joined by
+    shuffling unless it is known to be small, so the driver never holds more than a bounded part of any.
+    """
+    listed = parse_requests(requests).filter(F.col("route") == "list")
+    listed = listed.select("request_id", "page", "limit", F.lower(F.coalesce(F.col("q"), F.lit(""))).alias("term"))
+    asked = written(listed, "list-requests").filter("page >= 1 and limit >= 1")
+    terms = written(asked.select("term").distinct(), "terms")
     # Two numbers and a term for each match, written once for the totals and the pages.
-    matches = written(positions_by_bucket(term_matches(served, terms), "term", "line_no"), "term-matches")
-    totals = matches.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
-    with_total = asked.join(totals, "term", "left").withColumn("total", F.coalesce("total", F.lit(0)).cast("bigint"))
+    matches = written(positions_by_bucket(written(term_matches(served, terms), "term-matches"), "term", "line_no"), "term-positions")
+    totals = written(matches.groupBy("term").agg(F.count(F.lit(1)).alias("total")), "term-totals")
+    page_key = ["term", "page", "limit"]
+    wanted = asked.select(*page_key).distinct().join(shared(totals, F.octet_length("term") + ROW_BYTES), "term", "left")
+    wanted = written(wanted.withColumn("total", F.coalesce("total", F.lit(0)).cast("bigint")), "pages-asked")
     start = (F.col("page").cast("bigint") - 1) * F.col("limit") + 1
     stop = F.least(F.col("page").cast("bigint") * F.col("limit"), F.col("total"))
-    wanted = with_total.filter(start <= stop).select(
-        "request_id", "term", F.explode(F.sequence(start, stop)).alias("position")
-    )
+    places = wanted.filter(start <= stop).select(*page_key, F.explode(F.sequence(start, stop)).alias("position"))
     record = F.struct(*[F.col(src).alias(dst) for dst, src in serving.LIST_FIELDS])
-    pages = (
-        wanted.join(matches, ["term", "position"])
-        .join(served.select("line_no", record.alias("r")), "line_no")
-        .groupBy("request_id")
+    filled = (
+        places.join(matches.hint("merge"), ["term", "position"])
+        .join(served.select("line_no", record.alias("r")).hint("merge"), "line_no")
+        .groupBy(*page_key)
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("position", "r"))), lambda x: x["r"]).alias("data"))
     )
-    empty = F.array().cast(pages.schema["data"].dataType)
-    return with_total.join(pages, "request_id", "left").select(
-        "request_id",
-        F.col("page").cast("int").alias("page"),
-        F.col("limit").cast("int").alias("limit"),
-        "total",
-        F.coalesce(F.col("data"), empty).alias("data"),
-    )
+    empty = F.array().cast(filled.schema["data"].dataType)
+    pages = wanted.join(filled.hint("merge"), page_key, "left").withColumn("data", F.coalesce(F.col("data"), empty))
+    pages = shared(written(pages, "pages"), F.octet_length("term") + ROW_BYTES * (F.size("data") * len(serving.LIST_FIELDS) + 1))
+    return asked.join(pages, page_key).select("request_id", "page", "limit", "total", "data")
 
 
 def _detail_rows(served: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import re
 from urllib.parse import unquote_plus
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import requests as api
 from ledgerlake.operators import serving
@@ -175,3 +177,24 @@ def test_parse_requests(log_and_served):
                 assert g.limit == limit
         else:
             assert (g.page, g.limit, g.valid) == (None, None, True)
+
+
+@pytest.fixture
+def searched(spark):
+    """A request for one made-up name among 20,000 served rows, while tables of over 48 MB may not be sent to all tasks."""
+    served = spark.range(20_000).select(
+        F.col("id").alias("line_no"), F.col("id").cast("int").alias("registroans"), F.lit("1").alias("cnpj"), F.sha2(F.col("id").cast("string"), 256).alias("razaosocial"),
+        F.lit("SP").alias("uf"), F.lit("1T").alias("trimestre"), F.lit(2024).alias("ano"), *[F.lit(1).cast("decimal(18,2)").alias(c) for c in ("valordespesas", "totaldespesas")],
+    )
+    name = hashlib.sha256(b"77").hexdigest()
+    log = spark.createDataFrame([(1, None, "/api/operadoras", f"q={name[5:40]}")], "request_id long, requested_at timestamp, path string, query string")
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "48m")
+    yield log, served, name
+    spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+
+
+def test_the_index_of_served_names_is_not_sent_to_all_tasks(searched):
+    log, served, name = searched
+    answer, = api.answer_list_requests(log, served).collect()
+    assert (answer.total, [(r.RegistroANS, r.RazaoSocial) for r in answer.data]) == (1, [(77, name)])
