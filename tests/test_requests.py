@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import requests as api
 from ledgerlake.operators import serving
 from ledgerlake.sources.tables import EXPORT, REQUESTS, read_table
+from ledgerlake.streaming.requests import list_answers_batch_writer
 
 INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 
@@ -198,3 +199,10 @@ def test_the_index_of_served_names_is_not_sent_to_all_tasks(searched):
     log, served, name = searched
     answer, = api.answer_list_requests(log, served).collect()
     assert (answer.total, [(r.RegistroANS, r.RazaoSocial) for r in answer.data]) == (1, [(77, name)])
+
+
+def test_streamed_answers_send_no_index_to_all_tasks(searched, tmp_path):
+    log, served, name = searched
+    list_answers_batch_writer(served, str(tmp_path))(log, 0)
+    answer, = log.sparkSession.read.parquet(f"{tmp_path}/answers").collect()
+    assert (answer.total, [(r.RegistroANS, r.RazaoSocial) for r in answer.data]) == (1, [(77, name)])
