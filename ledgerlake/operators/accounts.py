@@ -1,7 +1,8 @@
 """Checks of the ledger's accounts: amounts that subtotal accounts repeat, and balances that do not carry over.
 
-Lines are summed per operator, period and account first, which combines map-side. What is left for one operator and
-period is at most one row for each account of the chart. Key 0 mixes operators and is left out.
+Lines are summed per operator, period and account first, dealt by operator and account over as many parts as the size of
+the ledger asks for. What is left for one operator and period is at most one row for each account of the chart. Key 0
+mixes operators and is left out.
 """
 
 from __future__ import annotations
@@ -13,13 +14,27 @@ from ledgerlake.functions.parsing import MONEY
 from ledgerlake.operators.model import FACT_KEY
 
 
-def account_balances(lines: DataFrame) -> DataFrame:
+# Lines whose sums a task holds at a time, some hundred bytes for each.
+TASK_LINES = 500_000
+
+
+def parts_for(ledger: DataFrame) -> int:
+    """The number of parts in which the lines of a ledger are summed, so that a task's memory does not grow with it."""
+    return ledger.count() // TASK_LINES + 1
+
+
+def dealt(rows: DataFrame, parts: int | None, *key: str) -> DataFrame:
+    """``rows`` in ``parts`` parts by their key; without a number, Spark chooses it."""
+    return rows.repartition(parts, *key) if parts else rows.repartition(*key)
+
+
+def account_balances(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Opening and closing balance per operator, period and account. ``lines`` are kept lines with their ``account``."""
     balances = [F.sum("VL_SALDO_INICIAL").alias("opening"), F.sum("ValorDespesas").alias("closing")]
-    return lines.filter("RegistroANS <> 0").groupBy(*FACT_KEY, "account").agg(*balances)
+    return dealt(lines.filter("RegistroANS <> 0"), parts, "RegistroANS", "account").groupBy(*FACT_KEY, "account").agg(*balances)
 
 
-def facts_without_subtotals(lines: DataFrame) -> DataFrame:
+def facts_without_subtotals(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Expenses per operator and period from the most detailed accounts, beside what their subtotal accounts repeat.
 
     An account is a subtotal if a longer code of the same operator and period starts with it. In text order such codes
@@ -27,7 +42,8 @@ def facts_without_subtotals(lines: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*FACT_KEY).orderBy(F.asc_nulls_last("account"))
     next_code = F.lead("account").over(in_order)
-    marked = account_balances(lines).withColumn("subtotal", F.coalesce(F.startswith(next_code, F.col("account")), F.lit(False)))
+    balances = dealt(account_balances(lines, parts), parts, *FACT_KEY)
+    marked = balances.withColumn("subtotal", F.coalesce(F.startswith(next_code, F.col("account")), F.lit(False)))
     total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("closing"))), F.lit(0)).cast(MONEY)
     return marked.groupBy(*FACT_KEY).agg(
         total(~F.col("subtotal")).alias("ValorDespesas"),
@@ -36,7 +52,7 @@ def facts_without_subtotals(lines: DataFrame) -> DataFrame:
     )
 
 
-def balance_breaks(lines: DataFrame) -> DataFrame:
+def balance_breaks(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Accounts whose opening balance is not the closing balance of the calendar quarter before.
 
     Only operators that filed in both quarters are compared; an account that has lines in one of them has balance 0 in
@@ -48,7 +64,7 @@ def balance_breaks(lines: DataFrame) -> DataFrame:
     none = F.lit(0)
     own = F.struct(quarter.alias("quarter"), F.col("opening"), none.cast("decimal(28,2)").alias("closing"), F.lit(True).alias("own"))
     later = F.struct((quarter + 1).alias("quarter"), none.cast("decimal(28,2)").alias("opening"), F.col("closing"), F.lit(False).alias("own"))
-    sides = account_balances(dated).select("RegistroANS", "account", F.inline(F.array(own, later)))
+    sides = account_balances(dated, parts).select("RegistroANS", "account", F.inline(F.array(own, later)))
     met = sides.groupBy("RegistroANS", "quarter", "account").agg(
         F.sum("closing").cast(MONEY).alias("previous_closing"),
         F.sum("opening").cast(MONEY).alias("opening_balance"),
@@ -56,7 +72,7 @@ def balance_breaks(lines: DataFrame) -> DataFrame:
         F.min("own").alias("only_now"),
     )
     filing = Window.partitionBy("RegistroANS", "quarter")
-    compared = met.withColumn("both", F.max("now").over(filing) & ~F.min("only_now").over(filing))
+    compared = dealt(met, parts, "RegistroANS", "quarter").withColumn("both", F.max("now").over(filing) & ~F.min("only_now").over(filing))
     return compared.filter("both and opening_balance <> previous_closing").select(
         "RegistroANS",
         F.concat((F.col("quarter") % 4 + 1).cast("string"), F.lit("T")).alias("Trimestre"),

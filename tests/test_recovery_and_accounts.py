@@ -103,3 +103,10 @@ def test_archives_to_fetch_are_linked_and_have_no_good_copy(spark, sf01):
     copied = {a.url for a in archives}
     want = [(u, "damaged" if u in copied else "missing") for u in linked - good]
     assert_same_rows(job("archives_to_fetch")(spark, sf01).collect(), want)
+
+
+def test_account_sums_are_dealt_over_as_many_parts_as_the_ledger_needs(spark):
+    assert accounts.parts_for(spark.range(10)) == 1 and accounts.parts_for(spark.range(20_000_000)) > 20
+    lines = _lines(spark, [(7, "1T", "2024", "4", 1, 10), (7, "2T", "2024", "4", 9, 10)])
+    for query in (accounts.balance_breaks, accounts.facts_without_subtotals):
+        assert query(lines, 40).rdd.getNumPartitions() == 40
