@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BLOCK = 1 << 20
+# Bytes hashed at once. A task's working arrays take some forty times as much.
+_BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -23,7 +24,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 * _BLOCK) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The batch in row ranges whose texts hold about ``max_bytes``, so that numpy's working arrays stay small.
     One text that is longer makes a range of its own."""
     if batch.num_rows == 0:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrow_text import WordHasher, ascii_lower, byte_set, slices, text_buffer
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import small_batches, stored
 from ledgerlake.session import run_folder
 
 WINDOW_WORDS = 10
@@ -218,7 +218,8 @@ def contamination(
         raise ValueError(f"window and slop must stay below {GAP} words")
     spark = docs.sparkSession
     path = run_folder(spark, "positional-index")
-    index_documents(docs, id_col, text_col).write.parquet(path)
+    with small_batches(spark):
+        index_documents(docs, id_col, text_col).write.parquet(path)
     index = spark.read.parquet(path)
     folder = run_folder(spark, "benchmark-windows")
     pieces = stored(cut_windows(benchmark, size), folder, "pieces").toLocalIterator()

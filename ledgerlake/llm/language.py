@@ -26,7 +26,10 @@ TEXTS_PER_LANGUAGE = 400
 MAX_SAMPLE_CHARS = 20_000
 UNKNOWN = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Longer texts are cut; shorter ones are scored together until they have as many characters as the second number, of
+# which each takes some hundred bytes while it is scored.
 _CHARS_AT_ONCE = 1 << 20
+_CHARS_TOGETHER = 1 << 17
 
 
 class Model(NamedTuple):
@@ -152,7 +155,7 @@ def entropies(model: Model, texts: list[str | None], table: np.ndarray) -> tuple
         for at in range(0, len(text or ""), _CHARS_AT_ONCE):
             held.append((i, characters(text[at : at + _CHARS_AT_ONCE], table)))
             size += len(held[-1][1])
-            if size >= _CHARS_AT_ONCE:
+            if size >= _CHARS_TOGETHER:
                 score()
                 held, size = [], 0
     if held:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import small_batches
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import work_root
 
@@ -143,7 +144,8 @@ def near_duplicates(
     an empty result.
     """
     work_root(docs.sparkSession)
-    prints = fingerprints(docs, id_col, text_col, words).checkpoint()
+    with small_batches(docs.sparkSession):
+        prints = fingerprints(docs, id_col, text_col, words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("id").alias("least"))
     groups = connected_components(links(distinct.select("fp"), max_bits), "a", "b")
     grouped = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from ledgerlake.llm import language
@@ -34,3 +36,13 @@ def test_without_labelled_texts_every_text_is_rejected(spark):
     for rows in (docs, docs.limit(0)):
         got = language.identify(rows, language.train(language.sample_texts(rows))).collect()
         assert all((r.lang_pred, r.score, r.rejected) == ("und", 0.0, True) for r in got)
+
+
+def test_short_texts_are_scored_in_bounded_memory():
+    model, table = language.train(SAMPLES), language.letter_table()
+    texts = ["the old house and they went there " * 60] * 500
+    tracemalloc.start()
+    language.entropies(model, texts, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
