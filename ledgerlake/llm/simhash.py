@@ -9,22 +9,25 @@ compared by count filtering: the shared positional bytes of the pair are tallied
 dropped, and the rest are verified by their bit distance.
 
 Copies share a fingerprint and enter the index once. A list longer than a block is split into blocks, and every
-two blocks are compared in a task row of their own; a row yields only a spanning forest of its links, so a large
-group of near copies gives links in proportion to its size, not all pairs.
+two blocks are compared under a key of their own. A first comparison keeps only one link of each fingerprint, a
+second one adds what still connects different groups, so a large group of near copies gives links in proportion to
+its size, not all pairs.
+
+Everything that runs on tables is DataFrame expressions; ``fingerprint`` and ``_forest`` state the same for values at
+hand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import small_batches
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import work_root
 
@@ -36,6 +39,11 @@ _SHINGLES_AT_ONCE = 1 << 16
 TRIPLES = [t for half in ((0, 1, 2, 3), (4, 5, 6, 7)) for t in combinations(half, 3)]
 
 
+def _long(bits: int) -> Column:
+    """64 bits, given as an unsigned number, as a signed long."""
+    return F.lit(bits - (1 << 64) if bits >= 1 << 63 else bits).cast("long")
+
+
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     """The 64-bit SimHash of a text; a text without words has fingerprint zero."""
     tokens = text.encode("utf-8", "surrogatepass").lower().split() if text else []
@@ -55,14 +63,21 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """(id, fp): the fingerprint of every row's whole text as a signed long."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.array([fingerprint(t.as_py(), words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fp"])
-
-    kept = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return kept.mapInArrow(run, "id long, fp long")
+    plain = F.translate(F.coalesce(F.col(text_col), F.lit("")), ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5)
+    tokens = F.array_remove(F.split(plain, " "), "").alias("tokens")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), tokens)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - (words - 1), F.lit(1)))
+    shingle = F.concat_ws(" ", F.slice("tokens", F.col("start"), words))
+    hashed = F.when(F.size("tokens") > 0, F.xxhash64(shingle)).otherwise(_long(0)).alias("hash")
+    hashes = rows.select("row", "id", "tokens", F.explode(starts).alias("start")).select("row", "id", hashed)
+    # Each sum counts two bits, one in either half of the number; no text has enough shingles to overflow a half.
+    ones = [F.sum(F.shiftrightunsigned("hash", b).bitwiseAND(_long(1 << 32 | 1))).alias(f"ones_{b}") for b in range(32)]
+    counts = hashes.groupBy("row", "id").agg(F.count(F.lit(1)).alias("n"), *ones)
+    low = [F.col(f"ones_{b}").bitwiseAND(_long((1 << 32) - 1)) for b in range(32)]
+    high = [F.shiftrightunsigned(f"ones_{b}", 32) for b in range(32)]
+    bit = lambda ones: F.when(2 * ones > F.col("n"), _long(1)).otherwise(_long(0))
+    fp = F.aggregate(F.array(*reversed(low + high)), _long(0), lambda bits, ones: F.shiftleft(bits, 1).bitwiseOR(bit(ones)))
+    return counts.select("id", fp.alias("fp"))
 
 
 def _forest(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> tuple[list[int], list[int]]:
@@ -97,40 +112,37 @@ def _forest(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> tuple[
     return [int(signed[i]) for i in a], [int(signed[i]) for i in b]
 
 
-def links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int = LIST_BLOCK) -> DataFrame:
-    """(a, b): links among distinct fingerprints (column fp) that connect all that differ in few bits."""
-    if not 0 <= max_bits <= 3:
-        raise ValueError("the index guarantees links of at most three differing bits")
+def near_groups(members: DataFrame, max_bits: int, block: int) -> DataFrame:
+    """(a, b): every two groups of which a fingerprint each differ in few bits, once for each place where these meet.
+    ``members`` has distinct fingerprints (fp) and their ``group``."""
     masks = [sum(0xFF << (8 * p) for p in t) for t in TRIPLES]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    keys = F.array(*[F.struct(F.lit(i).alias("t"), F.col("fp").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(signed)])
-    postings = distinct.select("fp", F.inline(keys)).checkpoint()
+    keys = F.array(*[F.struct(F.lit(i).alias("t"), F.col("fp").bitwiseAND(_long(m)).alias("bytes")) for i, m in enumerate(masks)])
+    postings = members.select("fp", "group", F.inline(keys))
     lists = postings.groupBy("t", "bytes").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    met = postings.join(lists, ["t", "bytes"]).withColumn("blocks", blocks).withColumn("own", own)
+    met = postings.join(lists, ["t", "bytes"]).withColumn("blocks", blocks).withColumn("own", own).checkpoint()
     # A fingerprint goes to the comparison of its block with itself and with each other block.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = met.select("t", "bytes", "fp", "own", other).select(
-        "t", "bytes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fp", "own"
-    )
-    rows = dealt.groupBy("t", "bytes", "i", "j").agg(
-        F.collect_list(F.when(F.col("own") == F.col("i"), F.col("fp"))).alias("left"),
-        F.collect_list(F.when(F.col("own") != F.col("i"), F.col("fp"))).alias("right"),
-    )
+    dealt = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    place = ["t", "bytes", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    left = dealt.filter("own <= other").select(*place, F.col("fp").alias("x"), F.col("group").alias("a"))
+    right = dealt.filter("own >= other").select(*place, F.col("fp").alias("y"), F.col("group").alias("b"))
+    differing = F.col("x").bitwiseXOR(F.col("y"))
+    shared = [F.when(differing.bitwiseAND(_long(0xFF << 8 * p)) == 0, 1).otherwise(0) for p in range(8)]
+    near = (reduce(Column.__add__, shared) >= 8 - max_bits) & (F.bit_count(differing) <= max_bits)
+    pairs = left.join(right, ["t", "bytes", "i", "j"]).filter("a <> b and (i < j or x < y)")
+    return pairs.filter(near).select("a", "b")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = [], []
-            pairs = zip(batch.column("left"), batch.column("right"), batch.column("i"), batch.column("j"), strict=True)
-            for left, right, i, j in pairs:
-                lv, rv = left.values.to_numpy(), right.values.to_numpy()
-                x, y = _forest(lv, None if i == j else rv, max_bits)
-                a += x
-                b += y
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return rows.select("i", "j", "left", "right").mapInArrow(run, "a long, b long").distinct()
+def links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int = LIST_BLOCK) -> DataFrame:
+    """(a, b): links among distinct fingerprints (column fp) that connect all that differ in few bits."""
+    if not 0 <= max_bits <= 3:
+        raise ValueError("the index guarantees links of at most three differing bits")
+    both = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    met = near_groups(distinct.select("fp", F.col("fp").alias("group")), max_bits, block).select(both)
+    nearest = met.groupBy("a").agg(F.min("b").alias("b")).checkpoint()
+    groups = connected_components(nearest, "a", "b").select(F.col("node").alias("fp"), F.col("component").alias("group"))
+    return nearest.union(near_groups(groups.checkpoint(), max_bits, block).distinct())
 
 
 def near_duplicates(
@@ -144,9 +156,8 @@ def near_duplicates(
     an empty result.
     """
     work_root(docs.sparkSession)
-    with small_batches(docs.sparkSession):
-        prints = fingerprints(docs, id_col, text_col, words).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("id").alias("least"))
+    prints = fingerprints(docs, id_col, text_col, words).checkpoint()
+    distinct = prints.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
     groups = connected_components(links(distinct.select("fp"), max_bits), "a", "b")
     grouped = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,43 @@ def test_forest_of_two_blocks_links_across_only():
     assert {frozenset(p) for p in zip(a, b, strict=True)} == {frozenset((0, 1)), frozenset((0, 3))}
 
 
+def test_fingerprints_and_links_run_without_python_workers(spark, docs):
+    # Made up for the test: white space and capitals inside and outside ASCII.
+    odd = ["\v One\ttwo\r\nTHREE  four ", "\x00 a\x1cb c\u00a0d e", "\u00c9t\u00c9 \u0130 \u212a A", "two Words", " \f ", "x " * 70_000]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 100)), "doc_id long, text string"))
+    prints = simhash.fingerprints(rows)
+    for df in (prints, simhash.links(prints.select("fp").distinct())):
+        assert not re.search("Python|Pandas|Arrow", df._jdf.queryExecution().executedPlan().toString())
+    as_long = lambda bits: bits - (1 << 64) if bits >> 63 else bits
+    want = [(r.doc_id, as_long(simhash.fingerprint(r.text))) for r in rows.collect()]
+    assert sorted(map(str, map(tuple, prints.collect()))) == sorted(map(str, want))
+
+
+def test_a_dense_group_gives_few_links_but_stays_whole(spark):
+    rng = random.Random(5)
+    cube = [sum((i >> b & 1) << 7 * b for b in range(9)) for i in range(512)]
+    far = [1 << 63 | rng.getrandbits(62) for _ in range(40)]
+    chain = [(0xFF << 55 | (1 << 3 * i) - 1) for i in range(15)]
+    values = [v - (1 << 64) if v >> 63 else v for v in {*cube, *far, *chain}]
+    found = simhash.links(spark.createDataFrame([(v,) for v in values], "fp long"), block=16).collect()
+    assert len(found) <= 2 * len(values)
+    group = {v: v for v in values}
+
+    def top(v: int) -> int:
+        while group[v] != v:
+            v = group[v]
+        return v
+
+    def parts(pairs) -> set[frozenset]:
+        group.update({v: v for v in values})
+        for a, b in pairs:
+            group[top(a)] = top(b)
+        return {frozenset(v for v in values if top(v) == t) for t in {top(v) for v in values}}
+
+    near = [(a, b) for i, a in enumerate(values) for b in values[:i] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3]
+    assert len(near) > 20 * len(values) and parts(near) == parts((r.a, r.b) for r in found)
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
