@@ -88,7 +88,7 @@ def pack(
         tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4")
         rows, held, sequence = [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in slices(batch, "text", 1 << 21):
+            for part in slices(batch, "text", 1 << 19):
                 texts = tokenizer.encode(part.column("text"))
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                     ids = np.concatenate([ids, end])
